@@ -1,0 +1,230 @@
+"""Versioned Parquet tables with atomic replace and partition-level merge.
+
+Plain Parquet has no transaction log, so overwriting a table in place lets
+readers see a half-written table and a failed job leaves one behind.  A
+``TableStore`` keeps every data file of a table under ``<root>/data`` and
+commits a version by writing a small manifest (the list of live files and
+the schema) under ``<root>/_versions`` with an atomic rename.  Readers only
+read files named by the newest manifest, so:
+
+* a replace or merge is invisible until its manifest lands;
+* a job that dies before committing leaves files no manifest names, which
+  readers never see, and a rerun simply writes again;
+* a merge rewrites only the partitions its rows touch and keeps the files
+  of every other partition.
+
+File-system calls go through Hadoop's ``FileSystem`` so the store works on
+any file system the cluster's Spark can write to.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+class _FS:
+    """Minimal Hadoop FileSystem access for one path prefix."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._jvm = spark.sparkContext._jvm
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self.path(root).getFileSystem(self._conf)
+
+    def path(self, p: str):
+        return self._jvm.org.apache.hadoop.fs.Path(p)
+
+    def exists(self, p: str) -> bool:
+        return self._fs.exists(self.path(p))
+
+    def list(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return [s.getPath().toString() for s in self._fs.listStatus(self.path(p))]
+
+    def files_under(self, p: str) -> list[str]:
+        """Data files below ``p`` (recursively), skipping hidden and marker files."""
+        if not self.exists(p):
+            return []
+        out = []
+        it = self._fs.listFiles(self.path(p), True)
+        while it.hasNext():
+            name = it.next().getPath().toString()
+            leaf = name.rsplit("/", 1)[-1]
+            if not leaf.startswith(("_", ".")):
+                out.append(name)
+        return out
+
+    def write_atomic(self, p: str, text: str) -> None:
+        """Write ``text`` to ``p`` via a temporary file and a rename; fails if ``p`` exists."""
+        tmp = f"{p}.{uuid.uuid4().hex}.tmp"
+        stream = self._fs.create(self.path(tmp), False)
+        stream.write(bytearray(text.encode("utf-8")))
+        stream.close()
+        if not self._fs.rename(self.path(tmp), self.path(p)):
+            raise RuntimeError(f"could not commit {p}: another writer committed first")
+
+    def read_text(self, p: str) -> str:
+        stream = self._fs.open(self.path(p))
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+
+class TableStore:
+    """One versioned table at ``root``, optionally partitioned by one column."""
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_by = partition_by
+        self._fs = _FS(spark, self.root)
+
+    # -- versions -----------------------------------------------------------
+    @property
+    def data_dir(self) -> str:
+        return f"{self.root}/data"
+
+    @property
+    def versions_dir(self) -> str:
+        return f"{self.root}/_versions"
+
+    def _version_numbers(self) -> list[int]:
+        nums = []
+        for p in self._fs.list(self.versions_dir):
+            leaf = p.rsplit("/", 1)[-1]
+            if leaf.startswith("v") and leaf.endswith(".json"):
+                nums.append(int(leaf[1:-5]))
+        return sorted(nums)
+
+    def current_version(self) -> int | None:
+        nums = self._version_numbers()
+        return nums[-1] if nums else None
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    def _manifest(self, version: int | None = None) -> dict | None:
+        v = self.current_version() if version is None else version
+        if v is None:
+            return None
+        return json.loads(self._fs.read_text(f"{self.versions_dir}/v{v:08d}.json"))
+
+    def _commit(self, files: list[str], schema: T.StructType, partitions: dict[str, list[str]] | None) -> int:
+        v = (self.current_version() or 0) + 1
+        manifest = {"version": v, "schema": schema.json(), "partition_by": self.partition_by, "files": files, "partitions": partitions}
+        self._fs.write_atomic(f"{self.versions_dir}/v{v:08d}.json", json.dumps(manifest))
+        return v
+
+    # -- reads --------------------------------------------------------------
+    def schema(self) -> T.StructType | None:
+        m = self._manifest()
+        return None if m is None else T.StructType.fromJson(json.loads(m["schema"]))
+
+    def read(self, version: int | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+        """The table as of ``version`` (default: newest).
+
+        ``partitions`` restricts the read to the given partition values, so
+        only their files are listed and opened.
+        """
+        m = self._manifest(version)
+        if m is None:
+            raise FileNotFoundError(f"no committed version of {self.root}")
+        schema = T.StructType.fromJson(json.loads(m["schema"]))
+        if partitions is not None and m["partitions"] is not None:
+            wanted = set(partitions)
+            files = [f for k, fs in m["partitions"].items() if k in wanted for f in fs]
+        else:
+            files = m["files"]
+        if not files:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema)
+        if self.partition_by:
+            reader = reader.option("basePath", self.data_dir)
+        return reader.parquet(*files).select(*schema.fieldNames())
+
+    # -- writes -------------------------------------------------------------
+    def _write_files(self, df: DataFrame, sort_cols: Sequence[str] = ()) -> tuple[list[str], dict[str, list[str]] | None]:
+        """Write ``df`` as new files under the data folder; return their paths.
+
+        Files land in a fresh folder, so nothing an earlier version names is
+        touched.  Rows are range-partitioned on the partition column plus the
+        sort columns, which spreads one large partition value over several
+        tasks and keeps each file's key range narrow.
+        """
+        batch = uuid.uuid4().hex
+        if self.partition_by:
+            target = self.data_dir
+            keys = [self.partition_by, *sort_cols]
+            before = set(self._fs.files_under(target))
+            out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+            out.write.mode("append").option("compression", "snappy").partitionBy(self.partition_by).parquet(target)
+            files = sorted(set(self._fs.files_under(target)) - before)
+            parts: dict[str, list[str]] = {}
+            marker = f"/{self.partition_by}="
+            for f in files:
+                key = f.split(marker, 1)[1].split("/", 1)[0]
+                parts.setdefault(key, []).append(f)
+            return files, parts
+        target = f"{self.data_dir}/{batch}"
+        out = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols) if sort_cols else df
+        out.write.mode("errorifexists").parquet(target)
+        return self._fs.files_under(target), None
+
+    def replace(self, df: DataFrame, sort_cols: Sequence[str] = ()) -> int:
+        """Replace the whole table with ``df``; returns the new version."""
+        files, parts = self._write_files(df, sort_cols)
+        return self._commit(files, df.schema, parts)
+
+    def merge(self, updates: DataFrame, key: str, sort_cols: Sequence[str] = ()) -> int:
+        """Upsert ``updates`` on ``key``: rows with a stored key are replaced,
+        the rest are added.  Keys must be unique in ``updates``.
+
+        Only partitions that receive an update or lose a row to one are
+        rewritten (a re-dated row leaves its old partition); the files of
+        every other partition are carried into the new version unchanged.
+        """
+        if not self.exists():
+            return self.replace(updates, sort_cols)
+        current = self.read()
+        m = self._manifest()
+        if not self.partition_by:
+            merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)
+            return self.replace(merged, sort_cols)
+        pcol = self.partition_by
+        upd_keys = updates.select(F.col(key).alias("_k"), F.col(pcol).alias("_new_part"))
+        moved = current.join(upd_keys, current[key] == upd_keys["_k"]).select(F.col(pcol))
+        touched_df = moved.union(updates.select(pcol)).distinct()
+        touched = sorted({_partition_text(r[0]) for r in touched_df.collect()})
+        old_parts = m["partitions"] or {}
+        rewritten = (
+            self.read(partitions=[t for t in touched if t in old_parts])
+            .join(updates.select(key), key, "left_anti")
+            .unionByName(updates.select(*current.columns))
+        )
+        files, parts = self._write_files(rewritten, sort_cols)
+        keep = {k: v for k, v in old_parts.items() if k not in set(touched)}
+        for k, v in (parts or {}).items():
+            keep[k] = v
+        all_files = [f for v in keep.values() for f in v]
+        return self._commit(all_files, current.schema, keep)
+
+
+def _partition_text(value) -> str:
+    """Directory text of a partition value, as Spark writes it."""
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    return str(value)
+
+
+def store_table(spark: SparkSession, root: str, df: DataFrame, partition_by: str | None = None, sort_cols: Sequence[str] = ()) -> DataFrame:
+    """Replace the table at ``root`` with ``df`` and return the stored table."""
+    store = TableStore(spark, root, partition_by)
+    store.replace(df, sort_cols)
+    return store.read()
