@@ -21,8 +21,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,19 +49,6 @@ class _FS:
             return []
         return [s.getPath().toString() for s in self._fs.listStatus(self.path(p))]
 
-    def files_under(self, p: str) -> list[str]:
-        """Data files below ``p`` (recursively), skipping hidden and marker files."""
-        if not self.exists(p):
-            return []
-        out = []
-        it = self._fs.listFiles(self.path(p), True)
-        while it.hasNext():
-            name = it.next().getPath().toString()
-            leaf = name.rsplit("/", 1)[-1]
-            if not leaf.startswith(("_", ".")):
-                out.append(name)
-        return out
-
     def write_atomic(self, p: str, text: str) -> None:
         """Write ``text`` to ``p`` via a temporary file and a rename; fails if ``p`` exists."""
         tmp = f"{p}.{uuid.uuid4().hex}.tmp"
@@ -116,12 +105,37 @@ class TableStore:
             return None
         return json.loads(self._fs.read_text(f"{self.versions_dir}/v{v:08d}.json"))
 
-    def _commit(self, files: list[str], schema: T.StructType, partitions: dict[str, list[str]] | None) -> int:
+    def _commit(
+        self, files: list[str], schema: T.StructType, partitions: dict[str, list[str]] | None, run_id: str | None = None, meta: dict | None = None
+    ) -> int:
         v = (self.current_version() or 0) + 1
-        manifest = {"version": v, "schema": schema.json(), "partition_by": self.partition_by, "files": files, "partitions": partitions}
+        manifest = {
+            "version": v,
+            "run_id": run_id,
+            "meta": meta if meta is not None else ((self._manifest() or {}).get("meta") or {}),
+            "schema": schema.json(),
+            "partition_by": self.partition_by,
+            "files": files,
+            "partitions": partitions,
+        }
         self._fs.write_atomic(f"{self.versions_dir}/v{v:08d}.json", json.dumps(manifest))
         return v
 
+    def last_run_id(self) -> str | None:
+        """Run id recorded by the newest commit, if any."""
+        m = self._manifest()
+        return None if m is None else m.get("run_id")
+
+    def meta(self) -> dict:
+        """Small key-value state committed with the newest version (e.g. a stream's watermark)."""
+        m = self._manifest()
+        return {} if m is None else (m.get("meta") or {})
+
+    def committed_by(self, run_id: str | None) -> bool:
+        """Whether the newest version was committed by ``run_id``: a rerun of
+        that run must not apply its change again."""
+        return run_id is not None and self.last_run_id() == run_id
+
     # -- reads --------------------------------------------------------------
     def schema(self) -> T.StructType | None:
         m = self._manifest()
@@ -144,82 +158,131 @@ class TableStore:
             files = m["files"]
         if not files:
             return self.spark.createDataFrame([], schema)
-        reader = self.spark.read.schema(schema)
-        if self.partition_by:
-            reader = reader.option("basePath", self.data_dir)
+        reader = self.spark.read.schema(schema).option("basePath", self.data_dir)
         return reader.parquet(*files).select(*schema.fieldNames())
 
     # -- writes -------------------------------------------------------------
     def _write_files(self, df: DataFrame, sort_cols: Sequence[str] = ()) -> tuple[list[str], dict[str, list[str]] | None]:
-        """Write ``df`` as new files under the data folder; return their paths.
+        """Write ``df`` as new files in a fresh batch folder; return their paths.
 
-        Files land in a fresh folder, so nothing an earlier version names is
-        touched.  Rows are range-partitioned on the partition column plus the
-        sort columns, which spreads one large partition value over several
-        tasks and keeps each file's key range narrow.
+        Each write lands in ``data/batch=<id>``, so nothing an earlier version
+        names is touched and all batches share one Hive-style layout that
+        Spark reads together.  Rows are range-partitioned on the partition
+        column plus the sort columns, which spreads one large partition value
+        over several tasks and keeps each file's key range narrow.
         """
-        batch = uuid.uuid4().hex
+        target = f"{self.data_dir}/batch={uuid.uuid4().hex}"
+        keys = [self.partition_by, *sort_cols] if self.partition_by else list(sort_cols)
+        out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
+        writer = out.write.mode("errorifexists")
         if self.partition_by:
-            target = self.data_dir
-            keys = [self.partition_by, *sort_cols]
-            before = set(self._fs.files_under(target))
-            out = df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
-            out.write.mode("append").option("compression", "snappy").partitionBy(self.partition_by).parquet(target)
-            files = sorted(set(self._fs.files_under(target)) - before)
-            parts: dict[str, list[str]] = {}
-            marker = f"/{self.partition_by}="
-            for f in files:
-                key = f.split(marker, 1)[1].split("/", 1)[0]
-                parts.setdefault(key, []).append(f)
-            return files, parts
-        target = f"{self.data_dir}/{batch}"
-        out = df.repartitionByRange(*sort_cols).sortWithinPartitions(*sort_cols) if sort_cols else df
-        out.write.mode("errorifexists").parquet(target)
-        return self._fs.files_under(target), None
-
-    def replace(self, df: DataFrame, sort_cols: Sequence[str] = ()) -> int:
-        """Replace the whole table with ``df``; returns the new version."""
+            writer = writer.partitionBy(self.partition_by)
+        writer.parquet(target)
+        files = self._written_files(target)
+        if not self.partition_by:
+            return files, None
+        parts: dict[str, list[str]] = {}
+        marker = f"/{self.partition_by}="
+        for f in files:
+            key = unquote(f.split(marker, 1)[1].split("/", 1)[0])
+            parts.setdefault(key, []).append(f)
+        return files, parts
+
+    def _written_files(self, target: str) -> list[str]:
+        """Data files of one batch folder, listed by Spark (in parallel for many folders)."""
+        if not self._fs.exists(target):
+            return []
+        try:
+            return sorted(self.spark.read.parquet(target).inputFiles())
+        except AnalysisException:
+            return []
+
+    def replace(self, df: DataFrame, sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None) -> int:
+        """Replace the whole table with ``df``; returns the new version.
+
+        With ``run_id``, a table already committed by that run is left as it is.
+        """
+        if self.committed_by(run_id):
+            return self.current_version()
         files, parts = self._write_files(df, sort_cols)
-        return self._commit(files, df.schema, parts)
+        return self._commit(files, df.schema, parts, run_id, meta)
 
-    def merge(self, updates: DataFrame, key: str, sort_cols: Sequence[str] = ()) -> int:
+    def append(self, df: DataFrame, run_id: str | None = None, meta: dict | None = None) -> int:
+        """Add ``df``'s rows as new files in one commit."""
+        if self.committed_by(run_id):
+            return self.current_version()
+        m = self._manifest()
+        schema = self.schema() or df.schema
+        files, parts = self._write_files(df.select(*schema.fieldNames()))
+        if parts is not None:
+            merged = {k: list(v) for k, v in ((m or {}).get("partitions") or {}).items()}
+            for k, fs in parts.items():
+                merged[k] = merged.get(k, []) + fs
+            return self._commit([f for v in merged.values() for f in v], schema, merged, run_id, meta)
+        return self._commit(((m or {}).get("files") or []) + files, schema, None, run_id, meta)
+
+    def write_partitions(
+        self, df: DataFrame, replace: Sequence[str], sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None
+    ) -> int:
+        """Write ``df``'s rows into a partitioned table in one commit.
+
+        Partitions named in ``replace`` get exactly the new rows (and vanish
+        if there are none); other partitions receiving rows keep their files
+        and gain the new ones; untouched partitions are carried over as they
+        are.
+        """
+        if not self.partition_by:
+            raise ValueError("write_partitions needs a partitioned table")
+        if self.committed_by(run_id):
+            return self.current_version()
+        m = self._manifest()
+        old_parts = (m or {}).get("partitions") or {}
+        schema = self.schema() or df.schema
+        _, new_parts = self._write_files(df.select(*schema.fieldNames()), sort_cols)
+        replaced = set(replace)
+        parts = {k: list(v) for k, v in old_parts.items() if k not in replaced}
+        for k, files in (new_parts or {}).items():
+            parts[k] = parts.get(k, []) + files
+        all_files = [f for v in parts.values() for f in v]
+        return self._commit(all_files, schema, parts, run_id, meta)
+
+    def merge(self, updates: DataFrame, key: str, sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None) -> int:
         """Upsert ``updates`` on ``key``: rows with a stored key are replaced,
         the rest are added.  Keys must be unique in ``updates``.
 
         Only partitions that receive an update or lose a row to one are
         rewritten (a re-dated row leaves its old partition); the files of
         every other partition are carried into the new version unchanged.
+        The set of touched partition values is collected to the driver; it
+        is bounded by the number of partitions, not by the rows.
         """
         if not self.exists():
-            return self.replace(updates, sort_cols)
+            return self.replace(updates, sort_cols, run_id, meta)
+        if self.committed_by(run_id):
+            return self.current_version()
         current = self.read()
-        m = self._manifest()
         if not self.partition_by:
-            merged = current.join(updates.select(key), key, "left_anti").unionByName(updates)
-            return self.replace(merged, sort_cols)
+            merged = current.join(updates.select(key), key, "left_anti").unionByName(updates.select(*current.columns))
+            return self.replace(merged, sort_cols, run_id, meta)
         pcol = self.partition_by
-        upd_keys = updates.select(F.col(key).alias("_k"), F.col(pcol).alias("_new_part"))
-        moved = current.join(upd_keys, current[key] == upd_keys["_k"]).select(F.col(pcol))
-        touched_df = moved.union(updates.select(pcol)).distinct()
-        touched = sorted({_partition_text(r[0]) for r in touched_df.collect()})
-        old_parts = m["partitions"] or {}
+        upd_keys = updates.select(F.col(key).alias("_k"))
+        moved = current.join(upd_keys, current[key] == upd_keys["_k"], "left_semi").select(pcol)
+        touched = sorted({_partition_text(r[0]) for r in moved.union(updates.select(pcol)).distinct().collect()})
+        old_parts = (self._manifest() or {}).get("partitions") or {}
         rewritten = (
             self.read(partitions=[t for t in touched if t in old_parts])
             .join(updates.select(key), key, "left_anti")
             .unionByName(updates.select(*current.columns))
         )
-        files, parts = self._write_files(rewritten, sort_cols)
-        keep = {k: v for k, v in old_parts.items() if k not in set(touched)}
-        for k, v in (parts or {}).items():
-            keep[k] = v
-        all_files = [f for v in keep.values() for f in v]
-        return self._commit(all_files, current.schema, keep)
+        return self.write_partitions(rewritten, touched, sort_cols, run_id, meta)
 
 
 def _partition_text(value) -> str:
     """Directory text of a partition value, as Spark writes it."""
     if value is None:
         return "__HIVE_DEFAULT_PARTITION__"
+    if isinstance(value, bool):
+        return "true" if value else "false"
     return str(value)
 
 
