@@ -122,22 +122,35 @@ def daily_sales_metrics(fct: DataFrame) -> DataFrame:
     ).select(*DAILY_METRIC_COLUMNS)
 
 
+def new_vs_returning(fct: DataFrame) -> DataFrame:
+    """Per day, distinct delivered buyers on their first order and on a later
+    one (a buyer can be both on one day)."""
+    d = fct.where((F.col("order_status") == "delivered") & F.col("customer_id").isNotNull())
+    per_buyer = d.groupBy(F.col("order_date").alias("date"), "customer_id").agg(
+        F.max(F.col("customer_order_sequence") == 1).alias("_new"), F.max(F.col("customer_order_sequence") > 1).alias("_returning")
+    )
+    return per_buyer.groupBy("date").agg(F.count_if("_new").alias("new_customers"), F.count_if("_returning").alias("returning_customers"))
+
+
+def moving_averages(daily: DataFrame, cols=("total_revenue", "total_orders"), rows: int = 7, names=("revenue_7day_avg", "orders_7day_avg")) -> DataFrame:
+    """Mean over this and up to ``rows - 1`` earlier rows by date."""
+    trailing = Window.orderBy("date").rowsBetween(-(rows - 1), 0)
+    return daily.withColumns({n: F.avg(c).over(trailing) for c, n in zip(cols, names)})
+
+
+def lagged_revenue(daily: DataFrame, offsets=(1, 7), names=("prev_day_revenue", "prev_week_revenue")) -> DataFrame:
+    """Revenue a given number of rows earlier by date (NULL before the first)."""
+    w = Window.orderBy("date")
+    return daily.withColumns({n: F.lag("total_revenue", k).over(w) for k, n in zip(offsets, names)})
+
+
 def with_trends(daily: DataFrame, settings: Settings = Settings(), rows: int = 7) -> DataFrame:
     """Trailing means over this and up to ``rows - 1`` earlier rows, and the
     revenue 1 and ``rows`` rows earlier.  Rows, not calendar days: a day
     without sales has no row.  One row per day, so the unpartitioned window
     sees a calendar-bounded input whatever the data size."""
-    w = Window.orderBy("date")
-    trailing = w.rowsBetween(-(rows - 1), 0)
-    return daily.withColumns(
-        {
-            "revenue_7day_avg": F.avg("total_revenue").over(trailing),
-            "orders_7day_avg": F.avg("total_orders").over(trailing),
-            "prev_day_revenue": F.lag("total_revenue", 1).over(w),
-            "prev_week_revenue": F.lag("total_revenue", rows).over(w),
-            "last_updated_at": F.lit(settings.run_ts),
-        }
-    )
+    trended = lagged_revenue(moving_averages(daily, rows=rows), offsets=(1, rows))
+    return trended.withColumn("last_updated_at", F.lit(settings.run_ts))
 
 
 def daily_sales_summary(fct: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmarts import settings as S
 from shopmarts.functions import abc_class, product_array, safe_ratio
-from shopmarts.operators.ranking import ranked
+from shopmarts.operators.ranking import quantile_cuts, ranked
 from shopmarts.settings import Settings
 
 
@@ -43,17 +43,21 @@ def product_sales(sold: DataFrame) -> DataFrame:
     )
 
 
-def product_rankings(sales: DataFrame) -> DataFrame:
+RANKED = (("total_revenue", "revenue_rank"), ("total_quantity_sold", "quantity_rank"), ("total_profit", "profit_rank"))
+
+
+def product_rankings(sales: DataFrame, cuts: dict | None = None, stable_input: bool = False) -> DataFrame:
     """Global ranks, 1 for the largest value, NULLs last, ties by product id."""
-    out = sales.checkpoint(eager=True)
-    for value, name in (("total_revenue", "revenue_rank"), ("total_quantity_sold", "quantity_rank"), ("total_profit", "profit_rank")):
-        out = ranked(out, value, "product_id", name, ascending=False, stable_input=True)
+    out = sales if stable_input else sales.checkpoint(eager=True)
+    cuts = cuts or quantile_cuts(out, [v for v, _ in RANKED])
+    for value, name in RANKED:
+        out = ranked(out, value, "product_id", name, ascending=False, stable_input=True, cuts=cuts[value])
     return out
 
 
-def abc_classification(sales: DataFrame, value: str = "total_revenue", stable_input: bool = False) -> DataFrame:
+def abc_classification(sales: DataFrame, value: str = "total_revenue", stable_input: bool = False, cuts: list | None = None) -> DataFrame:
     """Percent rank of ``value`` (ties share the lowest rank, NULL first) and class A, B or C."""
-    with_rank = ranked(sales, value, "product_id", "_rank", ties=True, total="_n", stable_input=stable_input)
+    with_rank = ranked(sales, value, "product_id", "_rank", ties=True, total="_n", stable_input=stable_input, cuts=cuts)
     pct = F.when(F.col("_n") > 1, (F.col("_rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return with_rank.withColumn("revenue_percentile", pct.cast("double")).withColumn("abc_class", abc_class(F.col("revenue_percentile"))).drop("_rank", "_n")
 
@@ -91,8 +95,10 @@ PERFORMANCE_COLUMNS = (
 
 def int_product_performance(stg_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
     """One ranked and classed row per product with delivered sales."""
-    sales = product_sales(sold_lines(stg_items, stg_orders, stg_products))
-    scored = sales_velocity(abc_classification(product_rankings(sales), stable_input=True))
+    sales = product_sales(sold_lines(stg_items, stg_orders, stg_products)).checkpoint(eager=True)
+    cuts = quantile_cuts(sales, [v for v, _ in RANKED])
+    ranks = product_rankings(sales, cuts, stable_input=True)
+    scored = sales_velocity(abc_classification(ranks, stable_input=True, cuts=cuts["total_revenue"]))
     attrs = stg_products.select("product_id", "product_name", "category", "brand", "price_tier")
     return scored.join(attrs, "product_id").select(*PERFORMANCE_COLUMNS)
 

@@ -59,10 +59,6 @@ def _failure_row(name: str, failures: DataFrame) -> DataFrame:
     return failures.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(name).alias("test_name"), "failures")
 
 
-def _distinct_failures(name: str, failures: DataFrame) -> DataFrame:
-    return _failure_row(name, failures)
-
-
 def with_status(results: DataFrame) -> DataFrame:
     return results.withColumn("status", F.when(F.col("failures") == 0, "PASS").otherwise("FAIL"))
 
@@ -135,21 +131,42 @@ def missing_segments_of(dim_customers: DataFrame) -> DataFrame:
     return missing_segments(dim_customers)
 
 
+def _check(df: DataFrame, figure, table: str, check_type: str, name: str) -> DataFrame:
+    return df.agg(figure.cast("bigint").alias("failing_records")).select(
+        F.lit(table).alias("table_name"), F.lit(check_type).alias("check_type"), F.lit(name).alias("check_name"), "failing_records"
+    )
+
+
+def dq_completeness(df: DataFrame, col: str, table: str = "orders", name: str = "order_amount_null") -> DataFrame:
+    """Rows whose ``col`` is NULL, as one check row."""
+    return _check(df, F.count_if(F.col(col).isNull()), table, "completeness", name)
+
+
+def dq_uniqueness(df: DataFrame, col: str, table: str = "customers", name: str = "duplicate_emails") -> DataFrame:
+    """Rows minus distinct non-NULL values of ``col`` (each NULL counts as a surplus row)."""
+    return _check(df, F.count(F.lit(1)) - F.count_distinct(col), table, "uniqueness", name)
+
+
+def dq_consistency(df: DataFrame, condition, table: str = "revenue", name: str = "negative_revenue") -> DataFrame:
+    """Rows meeting the failure ``condition``."""
+    return _check(df, F.count_if(condition), table, "consistency", name)
+
+
+def dq_freshness(df: DataFrame, col: str, as_of, table: str = "orders", name: str = "data_freshness") -> DataFrame:
+    """Age in days of the newest ``col`` at ``as_of`` (NULL for an empty table)."""
+    return _check(df, F.datediff(F.lit(as_of), F.max(col)), table, "freshness", name)
+
+
 def data_quality_dashboard(fct: DataFrame, dim_customers: DataFrame, daily: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Completeness, uniqueness, consistency and freshness with status and severity."""
-    completeness = fct.agg(F.count_if(F.col("total_amount").isNull()).alias("failing_records")).select(
-        F.lit("orders").alias("table_name"), F.lit("completeness").alias("check_type"), F.lit("order_amount_null").alias("check_name"), "failing_records"
-    )
-    uniqueness = dim_customers.agg((F.count(F.lit(1)) - F.count_distinct("email")).alias("failing_records")).select(
-        F.lit("customers").alias("table_name"), F.lit("uniqueness").alias("check_type"), F.lit("duplicate_emails").alias("check_name"), "failing_records"
-    )
-    consistency = daily.agg(F.count_if(F.col("total_revenue") < 0).alias("failing_records")).select(
-        F.lit("revenue").alias("table_name"), F.lit("consistency").alias("check_type"), F.lit("negative_revenue").alias("check_name"), "failing_records"
-    )
-    freshness = fct.agg(F.datediff(F.lit(settings.as_of), F.max("order_date")).alias("failing_records")).select(
-        F.lit("orders").alias("table_name"), F.lit("freshness").alias("check_type"), F.lit("data_freshness").alias("check_name"), "failing_records"
-    )
-    checks = _union([completeness, uniqueness, consistency, freshness]).withColumn("failing_records", F.col("failing_records").cast("bigint"))
+    checks = _union(
+        [
+            dq_completeness(fct, "total_amount"),
+            dq_uniqueness(dim_customers, "email"),
+            dq_consistency(daily, F.col("total_revenue") < 0),
+            dq_freshness(fct, "order_date", settings.as_of),
+        ]
+    ).withColumn("failing_records", F.col("failing_records").cast("bigint"))
     fr = F.col("failing_records")
     is_fresh = F.col("check_type") == "freshness"
     status = F.when(is_fresh & (fr <= 1), "PASS").when(~is_fresh & (fr == 0), "PASS").otherwise("FAIL")

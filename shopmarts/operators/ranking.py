@@ -44,6 +44,18 @@ def _bounds(df: DataFrame, value: str, group: str | None, buckets: int) -> dict:
     return {g: sorted({b for b in (bs or []) if b is not None}) for g, bs in rows}
 
 
+def quantile_cuts(df: DataFrame, values: Sequence[str], num_buckets: int | None = None) -> dict[str, list]:
+    """Cut points of several columns in one job: ``{column: sorted cuts}``.
+
+    Pass the result to ``ranked(..., cuts=...)`` to rank one input by several
+    columns without a job per column.
+    """
+    buckets = _bucket_count(df, num_buckets)
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(*[F.percentile_approx(F.col(v), probs, 10000).alias(v) for v in values]).first()
+    return {v: sorted({b for b in (row[v] or []) if b is not None}) for v in values}
+
+
 def _bucket_expr(value: Column, cuts: list) -> Column:
     """Number of cut points strictly below ``value``: equal values share a bucket."""
     if not cuts:
@@ -62,6 +74,7 @@ def ranked(
     total: str | None = None,
     num_buckets: int | None = None,
     stable_input: bool = False,
+    cuts: list | None = None,
 ) -> DataFrame:
     """Number rows by ``value`` then ``tiebreak`` (within ``group`` if given).
 
@@ -80,11 +93,16 @@ def ranked(
     doubles can differ in the last bit between runs, so the input is
     checkpointed (to the cluster's checkpoint folder) unless the caller
     passes ``stable_input=True`` for an input it already materialised.
+    ``cuts`` (ungrouped only) reuses cut points from ``quantile_cuts``.
     """
     if not stable_input:
         df = df.checkpoint(eager=True)
     buckets = _bucket_count(df, num_buckets)
-    cuts = _bounds(df, value, group, buckets)
+    if cuts is not None and group is None:
+        cuts = {None: list(cuts)}
+        buckets = max(buckets, len(cuts[None]) + 1)
+    else:
+        cuts = _bounds(df, value, group, buckets)
     v = F.col(value)
     null_ord = -1 if ascending else buckets + 1
 
