@@ -50,6 +50,10 @@ NAMES = (
     "latest_model_runs",
     "quarantine_orders",
     "quarantine_order_lines",
+    "source_tests",
+    "source_freshness",
+    "missing_segments",
+    "cohort_retention_matrix",
 )
 
 
