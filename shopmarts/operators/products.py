@@ -20,17 +20,32 @@ def sold_lines(stg_items: DataFrame, stg_orders: DataFrame, stg_products: DataFr
 
 
 def product_sales(sold: DataFrame) -> DataFrame:
-    """Delivered volume, revenue, buyers, cost, profit and selling span per product."""
+    """Delivered volume, revenue, buyers, cost, profit and selling span per product.
+
+    Lines are first combined per (product, order) - an order has one buyer -
+    so the distinct order count becomes a row count and only the buyer count
+    stays distinct; no row is expanded once per distinct aggregate, and a
+    product on every tenth line is combined map-side like any other.
+    """
     cost = F.col("quantity") * F.col("cost")
+    per_order = sold.groupBy("product_id", "order_id").agg(
+        F.first("customer_id").alias("customer_id"),
+        F.first("order_date").alias("order_date"),
+        F.sum("quantity").alias("_quantity"),
+        F.sum("total_price").alias("_revenue"),
+        F.sum("unit_price").alias("_price_sum"),
+        F.count("unit_price").alias("_price_n"),
+        F.sum(cost).alias("_cost"),
+    )
     return (
-        sold.groupBy("product_id")
+        per_order.groupBy("product_id")
         .agg(
-            F.countDistinct("order_id").alias("total_orders"),
-            F.sum("quantity").alias("total_quantity_sold"),
-            F.sum("total_price").alias("total_revenue"),
-            F.avg("unit_price").alias("avg_selling_price"),
+            F.count(F.lit(1)).alias("total_orders"),
+            F.sum("_quantity").alias("total_quantity_sold"),
+            F.sum("_revenue").alias("total_revenue"),
+            (F.sum("_price_sum") / F.sum("_price_n")).alias("avg_selling_price"),
             F.countDistinct("customer_id").alias("unique_customers"),
-            F.sum(cost).alias("total_cost"),
+            F.sum("_cost").alias("total_cost"),
             F.min("order_date").alias("first_sale_date"),
             F.max("order_date").alias("last_sale_date"),
         )

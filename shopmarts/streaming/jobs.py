@@ -17,20 +17,22 @@ def keep_on_time(batch: DataFrame, start_max) -> DataFrame:
     among rows logged strictly earlier (this batch's earlier rows and all
     earlier batches, summarised by ``start_max``).
 
-    The running maximum is computed per hour of log time and carried across
-    hours with a small per-hour table, so no single task sees the whole batch.
+    The running maximum is computed per minute of log time and carried across
+    minutes with a small per-minute table (bounded by the minutes a batch
+    spans), so no single task sees the whole batch, and a nightly burst is
+    spread over its minutes.
     """
     logged = F.col("created_at").cast("long")
-    rows = batch.withColumns({"_log_us": F.unix_micros("created_at"), "_ev_us": F.unix_micros("creation_time"), "_log_hour": F.floor(logged / 3600)})
-    per_hour = rows.groupBy("_log_hour").agg(F.max("_ev_us").alias("_hour_max"))
-    earlier_hours = Window.orderBy("_log_hour").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_hour.select("_log_hour", F.max("_hour_max").over(earlier_hours).alias("_carry"))
-    within = Window.partitionBy("_log_hour").orderBy("_log_us").rangeBetween(Window.unboundedPreceding, -1)
+    rows = batch.withColumns({"_log_us": F.unix_micros("created_at"), "_ev_us": F.unix_micros("creation_time"), "_log_min": F.floor(logged / 60)})
+    per_minute = rows.groupBy("_log_min").agg(F.max("_ev_us").alias("_min_max"))
+    earlier = Window.orderBy("_log_min").rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_minute.select("_log_min", F.max("_min_max").over(earlier).alias("_carry"))
+    within = Window.partitionBy("_log_min").orderBy("_log_us").rangeBetween(Window.unboundedPreceding, -1)
     start = F.lit(start_max).cast("long")
-    with_max = rows.withColumn("_prior", F.max("_ev_us").over(within)).join(F.broadcast(carried), "_log_hour")
+    with_max = rows.withColumn("_prior", F.max("_ev_us").over(within)).join(F.broadcast(carried), "_log_min")
     prior = F.greatest(start, F.col("_carry"), F.col("_prior"))
     kept = with_max.where(prior.isNull() | (F.col("_ev_us") >= prior - LATENESS_US))
-    return kept.drop("_log_us", "_ev_us", "_log_hour", "_prior", "_carry")
+    return kept.drop("_log_us", "_ev_us", "_log_min", "_prior", "_carry")
 
 
 def hourly_windows(rows: DataFrame) -> DataFrame:
