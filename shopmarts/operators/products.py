@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmarts import settings as S
 from shopmarts.functions import abc_class, product_array, safe_ratio
-from shopmarts.operators.ranking import quantile_cuts, ranked
+from shopmarts.operators.ranking import frozen, quantile_cuts, ranked
 from shopmarts.settings import Settings
 
 
@@ -63,7 +63,7 @@ RANKED = (("total_revenue", "revenue_rank"), ("total_quantity_sold", "quantity_r
 
 def product_rankings(sales: DataFrame, cuts: dict | None = None, stable_input: bool = False) -> DataFrame:
     """Global ranks, 1 for the largest value, NULLs last, ties by product id."""
-    out = sales if stable_input else sales.checkpoint(eager=True)
+    out = sales if stable_input else frozen(sales)
     cuts = cuts or quantile_cuts(out, [v for v, _ in RANKED])
     for value, name in RANKED:
         out = ranked(out, value, "product_id", name, ascending=False, stable_input=True, cuts=cuts[value])
@@ -110,7 +110,7 @@ PERFORMANCE_COLUMNS = (
 
 def int_product_performance(stg_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
     """One ranked and classed row per product with delivered sales."""
-    sales = product_sales(sold_lines(stg_items, stg_orders, stg_products)).checkpoint(eager=True)
+    sales = frozen(product_sales(sold_lines(stg_items, stg_orders, stg_products)))
     cuts = quantile_cuts(sales, [v for v, _ in RANKED])
     ranks = product_rankings(sales, cuts, stable_input=True)
     scored = sales_velocity(abc_classification(ranks, stable_input=True, cuts=cuts["total_revenue"]))

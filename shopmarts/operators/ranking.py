@@ -23,6 +23,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmarts.sources.workspace import checkpoint_root
+
+def frozen(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder so every later read sees
+    the same values (and the lineage is cut)."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
     if num_buckets:
         return num_buckets
@@ -96,7 +105,7 @@ def ranked(
     ``cuts`` (ungrouped only) reuses cut points from ``quantile_cuts``.
     """
     if not stable_input:
-        df = df.checkpoint(eager=True)
+        df = frozen(df)
     buckets = _bucket_count(df, num_buckets)
     if cuts is not None and group is None:
         cuts = {None: list(cuts)}

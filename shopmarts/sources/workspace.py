@@ -8,17 +8,26 @@ never overwrite each other's files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder; raises if the session has none."""
+    """The session's checkpoint folder.
+
+    A session running in local mode without one gets a fresh folder on this
+    machine (which is then shared by all its executor threads); any other
+    session must name a shared folder in ``spark.checkpoint.dir``.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir (a folder shared by all executors) before running jobs that store tables")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors before running jobs that store tables")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopmarts-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
