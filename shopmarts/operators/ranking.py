@@ -164,20 +164,23 @@ def sequence_within(
 
     NULL ``group`` is a group of its own.  Equivalent to
     ``row_number().over(Window.partitionBy(group).orderBy(date_col, tiebreak))``
-    without collecting a hot group on one task.
+    without collecting a hot group on one task: rows are numbered within
+    (group, day), and a table with one row per (group, day) carries the
+    count of the group's earlier rows.  Both branches read the same shuffle
+    of the input, and the join back matches the input's partitioning, so the
+    input is computed and shuffled once.
     """
-    in_day = F.row_number().over(Window.partitionBy(group, date_col).orderBy(tiebreak))
-    per_day = df.groupBy(group, date_col).agg(F.count(F.lit(1)).alias("_day_rows"))
-    earlier = Window.partitionBy(group).orderBy(date_col).rowsBetween(Window.unboundedPreceding, -1)
-    before = per_day.select(
-        F.col(group).alias("_g"),
-        F.col(date_col).alias("_d"),
-        F.coalesce(F.sum("_day_rows").over(earlier), F.lit(0)).alias("_before"),
+    keys = [F.col(group).isNull().alias("_gnull"), F.coalesce(F.col(group), F.lit(0)).alias("_gval"), F.col(date_col).alias("_gday")]
+    keyed = df.select("*", *keys)
+    day = Window.partitionBy("_gnull", "_gval", "_gday")
+    numbered = keyed.withColumns(
+        {"_in_day": F.row_number().over(day.orderBy(tiebreak)), "_day_rows": F.count(F.lit(1)).over(day)}
     )
-    numbered = df.withColumn("_in_day", in_day)
-    cond = numbered[group].eqNullSafe(before["_g"]) & numbered[date_col].eqNullSafe(before["_d"])
+    per_day = numbered.groupBy("_gnull", "_gval", "_gday").agg(F.max("_day_rows").alias("_day_rows"))
+    earlier = Window.partitionBy("_gnull", "_gval").orderBy("_gday").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_day.select("_gnull", "_gval", "_gday", F.coalesce(F.sum("_day_rows").over(earlier), F.lit(0)).alias("_before"))
     return (
-        numbered.join(before, cond, "left")
+        numbered.join(before, ["_gnull", "_gval", "_gday"])
         .withColumn(out, (F.col("_before") + F.col("_in_day")).cast("bigint"))
-        .drop("_g", "_d", "_before", "_in_day")
+        .drop("_gnull", "_gval", "_gday", "_before", "_in_day", "_day_rows")
     )
