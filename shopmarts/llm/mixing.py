@@ -46,10 +46,10 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), budge
     return levels.withColumn("target", F.least(level * F.col("weight"), F.col("most"))).select("source", "source_size", "target")
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, passes: int = 2, seed: int = 0) -> DataFrame:
-    """What the mix takes of each document: ``docs`` with a column ``mix``.
+def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, passes: int = 2, seed: int = 0, into: str = "mix") -> DataFrame:
+    """What the mix takes of each document: ``docs`` with a column ``into``.
 
-    ``mix`` holds ``size`` (words), ``source_size``, the source's ``target``,
+    It holds ``size`` (words), ``source_size``, the source's ``target``,
     ``taken`` (words taken over all passes) and ``turns``: for each pass that
     takes the document, its virtual ``time`` and ``words`` taken.
 
@@ -84,17 +84,17 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1
     turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), turn_of), lambda t: t["words"] > 0)
     taken = F.aggregate(turns, F.lit(0).cast("long"), lambda total, t: total + t["words"])
     mixed = F.struct(F.col("_size").alias("size"), q["source_size"].alias("source_size"), q["target"].alias("target"), taken.alias("taken"), turns.alias("turns"))
-    return placed.withColumn("mix", mixed).select(*(F.col(f"`{c}`") for c in docs.columns if c != "mix"), "mix")
+    return placed.select(*(F.col(f"`{c}`") for c in docs.columns if c != into), mixed.alias(into))
 
 
-def in_order(mixed: DataFrame) -> DataFrame:
+def in_order(mixed: DataFrame, into: str = "mix") -> DataFrame:
     """The mix itself: one row per document and pass, sorted by virtual time over all partitions.
 
     Of a document that the budget cuts, only the words taken remain.
     """
-    rows = mixed.withColumn("_turn", F.explode("mix.turns"))
+    rows = mixed.withColumn("_turn", F.explode(f"{into}.turns"))
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     cut = F.array_join(F.slice(words, 1, F.col("_turn.words").cast("int")), "")
-    rows = rows.withColumn("text", F.when(F.col("_turn.words") < F.col("mix.size"), cut).otherwise(F.col("text")))
+    rows = rows.withColumn("text", F.when(F.col("_turn.words") < F.col(f"{into}.size"), cut).otherwise(F.col("text")))
     rows = rows.repartitionByRange("_turn.time", "doc_id").sortWithinPartitions("_turn.time", "doc_id")
-    return rows.drop("_turn", "mix")
+    return rows.drop("_turn", into)

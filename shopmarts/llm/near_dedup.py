@@ -185,7 +185,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents (``doc_id``, ``text``) whose shingle sets share at least ``percent`` of their union.
 
     Returns a row per document: ``doc_id``, ``row_key`` (a hash of id and
-    text), ``n_shingles``, ``component_id`` (the smallest id that can be
+    text), ``group_key`` (the same within a group, null for a text without
+    words), ``n_shingles``, ``component_id`` (the smallest id that can be
     reached over links) and ``kept`` (whether that is its own).
 
     Words are lower-cased (A-Z) and whole texts used.  A text of fewer than
@@ -236,17 +237,30 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         links = found if links is None else links.union(found)
         roots = components(links)
 
-    named = nodes.select("node", "first_id")
+    named = nodes.select("node", "first_id", F.col("node").alias("root"))
     if roots is not None:
-        rooted = _with_roots(named, roots)
+        rooted = _with_roots(nodes.select("node", "first_id"), roots)
         smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("smallest")), "group_ids")
-        named = rooted.join(smallest, "root").select("node", F.col("smallest").alias("first_id"))
+        named = rooted.join(smallest, "root").select("node", F.col("smallest").alias("first_id"), "root")
     named = stored(named, "named_sets")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     out = sketched.drop("signature").join(named, "node", "left").withColumn("component_id", own)
-    return out.select("doc_id", "row_key", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    return out.select("doc_id", "row_key", F.col("root").alias("group_key"), "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     """``rows`` with the root of each ``node``; a node without links is its own."""
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """``docs`` with the row of the smallest id from each group of :func:`near_duplicates`.
+
+    Texts without words all stay.  Of rows with equal id and text, one stays.
+    """
+    judged = near_duplicates(docs, percent)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    one = judged.filter("group_key is not null").groupBy("group_key").agg(first.alias("_row_key")).select("_row_key")
+    wordless = judged.filter("group_key is null").select(F.col("row_key").alias("_row_key"))
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    return keyed.join(stored(one.union(wordless), "kept_documents"), "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import chat, metric_tree, mixing, near_dedup, packing, quality, token_files, url_filter, warc
+from shopmarts.llm import chat, metric_tree, mixing, near_dedup, packing, passages, quality, token_files, url_filter, warc
 from shopmarts.llm.storage import stored
 from shopmarts.llm.tokens import tokenizer_path
 
@@ -90,4 +90,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: texts whose 5-word shingles overlap by 85% or more."""
-    return near_dedup.near_duplicates(_table(spark, folder, "documents"), percent=85).drop("row_key")
+    return near_dedup.near_duplicates(_table(spark, folder, "documents"), percent=85).drop("row_key", "group_key")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document, or the same one, holds already."""
+    return passages.repeated_passages(_table(spark, folder, "documents")).drop("row_key")
