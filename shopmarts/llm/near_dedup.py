@@ -14,6 +14,7 @@ blocks.
 
 from __future__ import annotations
 
+from functools import lru_cache
 from math import comb
 
 import numpy as np
@@ -98,6 +99,7 @@ def bands(signature: Column) -> Column:
     return F.array(*(F.xxhash64(F.lit(b), F.substring(signature, 1 + b * width, width)) for b in range(BANDS)))
 
 
+@lru_cache
 def least_matches(threshold: float, miss: float = MISS) -> list[int]:
     """After each batch, the fewest matches at which a pair stays in the race.
 
@@ -116,13 +118,13 @@ def least_matches(threshold: float, miss: float = MISS) -> list[int]:
 
 
 def survivors(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
-    """Which rows of two signature matrices may belong to similar sets; dropped pairs aren't compared further."""
-    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
+    """Which rows of ``b`` may be similar to their row of ``a``, or to its only one; given-up pairs aren't compared further."""
+    alive, matches = np.arange(len(b)), np.zeros(len(b), np.int64)
     for i, least in enumerate(least_matches(threshold)):
         part = slice(i * BATCH, (i + 1) * BATCH)
-        matches = matches + (a[alive, part] == b[alive, part]).sum(1)
+        matches = matches + ((a if len(a) == 1 else a[alive])[:, part] == b[alive, part]).sum(1)
         alive, matches = alive[matches >= least], matches[matches >= least]
-    out = np.zeros(len(a), bool)
+    out = np.zeros(len(b), bool)
     out[alive] = True
     return out
 
@@ -156,7 +158,7 @@ def are_similar(a: Column, b: Column, percent: int) -> Column:
     return judged(a, b)
 
 
-def rest_pairs(members: DataFrame, threshold: float) -> DataFrame:
+def rest_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of different groups among all nodes that share a band, compared in blocks of BLOCK nodes."""
     blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = members.join(stored(blocks, "band_blocks"), "band").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
@@ -165,19 +167,25 @@ def rest_pairs(members: DataFrame, threshold: float) -> DataFrame:
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        node, root = (np.array(table[c].to_pylist(), object) for c in ("node", "root"))
-        root = np.unique(root, return_inverse=True)[1]
+        root = np.unique(np.array(table["root"].to_pylist(), object), return_inverse=True)[1]
+        # The largest group comes last: its own pairs are never looked at.
+        largest = root == np.bincount(root).argmax()
+        table = table.take(np.argsort(largest, kind="stable")).combine_chunks()
+        node, root = np.array(table["node"].to_pylist(), object), root[np.argsort(largest, kind="stable")]
         own, signed = table["own"].to_numpy(), np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        size = table["n_shingles"].to_numpy()
         i, j = key[1].as_py(), key[2].as_py()
         a, b = [], []
-        for k in range(len(node)):
-            rest = np.flatnonzero((root[k + 1 :] != root[k]) & ((i == j) | (own[k + 1 :] != own[k]))) + k + 1
-            rest = rest[survivors(np.broadcast_to(signed[k], (len(rest), HASHES)), signed[rest], threshold)]
+        for k in range(np.count_nonzero(~largest)):
+            m, n = size[k], size[k + 1 :]
+            near = 100 * np.minimum(m, n) >= percent * np.maximum(m, n)
+            rest = np.flatnonzero(near & (root[k + 1 :] != root[k]) & ((i == j) | (own[k + 1 :] != own[k]))) + k + 1
+            rest = rest[survivors(signed[k : k + 1], signed[rest], percent / 100)]
             a += [node[k]] * len(rest)
             b += node[rest].tolist()
         return pa.table([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
 
-    columns = placed.select("band", "i", "j", "own", "node", "root", "signature")
+    columns = placed.select("band", "i", "j", "own", "node", "root", "n_shingles", "signature")
     return columns.groupBy("band", "i", "j").applyInArrow(compare, "a binary, b binary").distinct()
 
 
@@ -197,59 +205,70 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     threshold = percent / 100
     keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
     sketched = stored(keyed.withColumn("sketch", sketch("text")).select("doc_id", "row_key", "sketch.*"), "sketches")
-    heads = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "signature")).alias("head")
+    heads = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "n_shingles", "signature")).alias("head")
     nodes = sketched.filter("node is not null").groupBy("node").agg(heads)
-    nodes = stored(nodes.select("node", F.col("head.doc_id").alias("first_id"), "head.row_key", "head.signature"), "shingle_sets")
+    nodes = stored(nodes.select("node", F.col("head.doc_id").alias("first_id"), "head.row_key", "head.n_shingles", "head.signature"), "shingle_sets")
 
     # Bands that several nodes share.
     banded = nodes.select("node", F.explode(bands(F.col("signature"))).alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1").select("band"), "shared_bands")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "shared_bands")
+    # The original of many edited copies is nearer to each than they are to each other, so it shares most bands.
     members = stored(banded.join(shared, "band"), "band_members")
-    candidates = stored(members.select("node").distinct().join(nodes, "node"), "candidates")
+    central = members.groupBy("node").agg(F.sum("n").alias("near"))
+    candidates = stored(central.join(nodes, "node"), "candidates")
+    members = stored(members.drop("n").join(candidates.select("node", "near"), "node"), "ranked_members")
     needed = candidates.select("node", "row_key")
     text = stored(keyed.select("row_key", "text").join(needed, "row_key").groupBy("node").agg(F.first("text").alias("text")), "candidate_texts")
 
     def verified(pairs: DataFrame, compared: bool = False) -> DataFrame:
         if not compared:
-            signed = candidates.select("node", "signature")
-            both = pairs.join(signed.toDF("a", "x"), "a").join(signed.toDF("b", "y"), "b")
+            signed = candidates.select("node", "signature", "n_shingles")
+            both = pairs.join(signed.toDF("a", "x", "m"), "a").join(signed.toDF("b", "y", "n"), "b")
+            both = both.filter(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
             pairs = stored(both.filter(may_be_similar(F.col("x"), F.col("y"), threshold)).select("a", "b"), "candidate_pairs")
         both = pairs.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
         return stored(both.filter(are_similar(F.col("x"), F.col("y"), percent)).select("a", "b"), "confirmed_links")
 
-    links, roots, turn = None, None, 0
+    links, roots, total, turn = None, None, 0, 0
+
+    def linked(found: DataFrame) -> int:
+        nonlocal links, roots, total
+        n = found.count()
+        if n:
+            links = found if links is None else links.union(found)
+            roots, total = components(links), total + n
+        return n
+
     while True:
-        grouped = members.withColumn("root", F.col("node")) if roots is None else _with_roots(members, roots)
-        hubs = [F.min(F.struct(F.xxhash64(F.lit(turn * HUBS + h), "node"), "node", "root")).alias(f"h{h}") for h in range(HUBS if turn else 1)]
-        mixed = grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.array(*hubs).alias("hubs")).filter("low != high")
-        mixed = stored(mixed.select("band", F.col("hubs.node").alias("hub"), F.col("hubs.root").alias("hub_root")), "hubs")
-        pairs = grouped.join(mixed, "band").select("node", "root", F.explode(F.arrays_zip("hub", "hub_root")).alias("h"))
-        pairs = pairs.filter("root != h.hub_root").select(F.least("node", "h.hub").alias("a"), F.greatest("node", "h.hub").alias("b")).distinct()
-        found = verified(pairs)
-        if found.isEmpty():
+        grouped = _with_roots(members, roots)
+        # First the most central node of each band, then others by chance, the same ones in all bands.
+        ranks = [F.xxhash64(F.lit(turn * HUBS + h), "node") for h in range(HUBS)] if turn else [-F.col("near")]
+        hubs = F.array(*(F.min(F.struct(rank, "node", "root")).alias(f"h{h}") for h, rank in enumerate(ranks))).alias("hubs")
+        mixed = stored(grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), hubs).filter("low != high"), "hubs")
+        pairs = grouped.join(mixed.select("band", F.col("hubs.node").alias("hub"), F.col("hubs.root").alias("hub_root")), "band")
+        pairs = pairs.select("node", "root", F.explode(F.arrays_zip("hub", "hub_root")).alias("h")).filter("root != h.hub_root")
+        found = linked(verified(pairs.select(F.least("node", "h.hub").alias("a"), F.greatest("node", "h.hub").alias("b")).distinct()))
+        if 100 * found <= total:
             break
-        links = found if links is None else links.union(found)
-        roots, turn = components(links), turn + 1
-    # Hubs link nothing more: what still shares a band across groups is compared in full.
-    open_members = grouped.join(mixed.select("band"), "band").join(candidates.select("node", "signature"), "node")
-    found = verified(rest_pairs(open_members, threshold), compared=True)
-    if not found.isEmpty():
-        links = found if links is None else links.union(found)
-        roots = components(links)
-
-    named = nodes.select("node", "first_id", F.col("node").alias("root"))
-    if roots is not None:
-        rooted = _with_roots(nodes.select("node", "first_id"), roots)
-        smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("smallest")), "group_ids")
-        named = rooted.join(smallest, "root").select("node", F.col("smallest").alias("first_id"), "root")
-    named = stored(named, "named_sets")
+        turn += 1
+    # Hubs hardly link anything more: what still shares a band across groups is compared in full.
+    grouped = _with_roots(members, roots)
+    mixed = stored(grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high"), "mixed_bands")
+    rest = grouped.join(mixed.select("band"), "band").join(candidates.select("node", "signature", "n_shingles"), "node")
+    linked(verified(rest_pairs(rest, percent), compared=True))
+
+    rooted = _with_roots(nodes.select("node", "first_id"), roots)
+    smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("smallest")), "group_ids")
+    named = stored(rooted.join(smallest, "root").select("node", F.col("smallest").alias("first_id"), "root"), "named_sets")
     own = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     out = sketched.drop("signature").join(named, "node", "left").withColumn("component_id", own)
     return out.select("doc_id", "row_key", F.col("root").alias("group_key"), "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+def _with_roots(rows: DataFrame, roots: DataFrame | None) -> DataFrame:
     """``rows`` with the root of each ``node``; a node without links is its own."""
+    if roots is None:
+        return rows.withColumn("root", F.col("node"))
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from shopmarts.llm import near_dedup
 from tests.llm.brute import near_groups, shingles
@@ -42,19 +43,13 @@ def test_odd_rows(spark):
 
 def test_pairs_that_hubs_miss_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
-    signed = near_dedup.signatures(*near_dedup.shingle_sets(documents_column(["a b c d e f g h"] * 7 + ["other words in here now"])))
-    rows = [(1, bytes([i]), bytes([i]), s.tobytes()) for i, s in enumerate(signed)]
-    members = spark.createDataFrame(rows, "band long, node binary, root binary, signature binary")
-    found = {tuple(sorted((r.a[0], r.b[0]))) for r in near_dedup.rest_pairs(members, 0.8).collect()}
+    signed = near_dedup.signatures(*near_dedup.shingle_sets(pa.array(["a b c d e f g h"] * 7 + ["other words in here now"])))
+    rows = [(1, bytes([i]), bytes([i]), 4, s.tobytes()) for i, s in enumerate(signed)]
+    members = spark.createDataFrame(rows, "band long, node binary, root binary, n_shingles long, signature binary")
+    found = {tuple(sorted((r.a[0], r.b[0]))) for r in near_dedup.rest_pairs(members, 80).collect()}
     assert found == {(i, j) for j in range(7) for i in range(j)}
 
 
-def documents_column(texts):
-    import pyarrow as pa
-
-    return pa.array(texts)
-
-
 def test_matches_estimate_similarity():
     rng = np.random.default_rng(2)
     errors = []
