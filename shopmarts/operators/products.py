@@ -11,31 +11,32 @@ from shopmarts.operators.ranking import frozen, quantile_cuts, ranked
 from shopmarts.settings import Settings
 
 
-def sold_lines(stg_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame, product_cols=("cost",)) -> DataFrame:
-    """Lines of delivered orders whose product is in the catalogue, with the
-    order's date and buyer and the requested product columns."""
+def delivered_lines(stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Lines of delivered orders with the order's date and buyer."""
     orders = stg_orders.where(F.col("order_status") == "delivered").select("order_id", "order_date", "customer_id")
-    products = stg_products.select("product_id", *product_cols)
-    return stg_items.join(orders, "order_id").join(products, "product_id")
+    return stg_items.join(orders, "order_id")
 
 
-def product_sales(sold: DataFrame) -> DataFrame:
+def sold_lines(delivered: DataFrame, stg_products: DataFrame, product_cols) -> DataFrame:
+    """Delivered lines whose product is in the catalogue, with the requested product columns."""
+    return delivered.join(stg_products.select("product_id", *product_cols), "product_id")
+
+
+def product_sales(delivered: DataFrame, stg_products: DataFrame) -> DataFrame:
     """Delivered volume, revenue, buyers, cost, profit and selling span per product.
 
     Lines are first combined per (product, order) - an order has one buyer -
     so the distinct order count becomes a row count and only the buyer count
-    stays distinct; no row is expanded once per distinct aggregate, and a
-    product on every tenth line is combined map-side like any other.
+    stays distinct.  Totals are joined to the catalogue, never single lines:
+    a product on every tenth line is combined before any shuffle on its id.
     """
-    cost = F.col("quantity") * F.col("cost")
-    per_order = sold.groupBy("product_id", "order_id").agg(
+    per_order = delivered.groupBy("product_id", "order_id").agg(
         F.first("customer_id").alias("customer_id"),
         F.first("order_date").alias("order_date"),
         F.sum("quantity").alias("_quantity"),
         F.sum("total_price").alias("_revenue"),
         F.sum("unit_price").alias("_price_sum"),
         F.count("unit_price").alias("_price_n"),
-        F.sum(cost).alias("_cost"),
     )
     return (
         per_order.groupBy("product_id")
@@ -45,10 +46,12 @@ def product_sales(sold: DataFrame) -> DataFrame:
             F.sum("_revenue").alias("total_revenue"),
             (F.sum("_price_sum") / F.sum("_price_n")).alias("avg_selling_price"),
             F.countDistinct("customer_id").alias("unique_customers"),
-            F.sum("_cost").alias("total_cost"),
             F.min("order_date").alias("first_sale_date"),
             F.max("order_date").alias("last_sale_date"),
         )
+        .join(stg_products.select("product_id", "cost"), "product_id")
+        .withColumn("total_cost", F.col("total_quantity_sold") * F.col("cost"))
+        .drop("cost")
         .withColumns(
             {
                 "total_profit": F.col("total_revenue") - F.col("total_cost"),
@@ -110,7 +113,7 @@ PERFORMANCE_COLUMNS = (
 
 def int_product_performance(stg_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
     """One ranked and classed row per product with delivered sales."""
-    sales = frozen(product_sales(sold_lines(stg_items, stg_orders, stg_products)))
+    sales = frozen(product_sales(delivered_lines(stg_items, stg_orders), stg_products))
     cuts = quantile_cuts(sales, [v for v, _ in RANKED])
     ranks = product_rankings(sales, cuts, stable_input=True)
     scored = sales_velocity(abc_classification(ranks, stable_input=True, cuts=cuts["total_revenue"]))
@@ -239,8 +242,8 @@ def category_daily_sales(sold: DataFrame) -> DataFrame:
     )
 
 
-def negative_margin_products(stg_products: DataFrame, sold: DataFrame) -> DataFrame:
-    units = sold.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
+def negative_margin_products(stg_products: DataFrame, delivered: DataFrame) -> DataFrame:
+    units = delivered.groupBy("product_id").agg(F.sum("quantity").alias("_units"))
     neg = stg_products.where(F.col("margin_amount") < 0).select("product_id", "product_name", "category", "price", "cost", "margin_amount")
     return (
         neg.join(units, "product_id", "left")

@@ -23,12 +23,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmarts.sources.workspace import checkpoint_root
+from shopmarts.sources.workspace import prepare_checkpoints
 
 def frozen(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder so every later read sees
     the same values (and the lineage is cut)."""
-    checkpoint_root(df.sparkSession)
+    prepare_checkpoints(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

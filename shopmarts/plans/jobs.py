@@ -131,7 +131,7 @@ def price_tier_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def negative_margin_products(spark: SparkSession, source_dir: str) -> DataFrame:
     m = marts(spark, source_dir)
-    return products.negative_margin_products(m.stg_products, m.sold_lines)
+    return products.negative_margin_products(m.stg_products, m.delivered_lines)
 
 
 def top_products_by_brand(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -64,9 +64,13 @@ class Marts:
         return customers.customer_segments(self.dim_customers, self.settings)
 
     # products
+    @cached_property
+    def delivered_lines(self) -> DataFrame:
+        return products.delivered_lines(self.stg_order_items, self.stg_orders)
+
     @cached_property
     def sold_lines(self) -> DataFrame:
-        return products.sold_lines(self.stg_order_items, self.stg_orders, self.stg_products, ("cost", "category", "price_tier"))
+        return products.sold_lines(self.delivered_lines, self.stg_products, ("cost", "category", "price_tier"))
 
     @cached_property
     def int_product_performance(self) -> DataFrame:

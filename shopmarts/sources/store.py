@@ -24,7 +24,6 @@ import uuid
 from urllib.parse import unquote
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -106,9 +105,13 @@ class TableStore:
         return json.loads(self._fs.read_text(f"{self.versions_dir}/v{v:08d}.json"))
 
     def _commit(
-        self, files: list[str], schema: T.StructType, partitions: dict[str, list[str]] | None, run_id: str | None = None, meta: dict | None = None
+        self, base: int, files: list[str], schema: T.StructType, partitions: dict[str, list[str]] | None, run_id: str | None = None, meta: dict | None = None
     ) -> int:
-        v = (self.current_version() or 0) + 1
+        """Commit on top of version ``base``, the one the change was computed from.
+
+        If another writer has committed since, the file exists and the write is refused.
+        """
+        v = base + 1
         manifest = {
             "version": v,
             "run_id": run_id,
@@ -178,7 +181,7 @@ class TableStore:
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(target)
-        files = self._written_files(target)
+        files = self._written_files(target, df.schema)
         if not self.partition_by:
             return files, None
         parts: dict[str, list[str]] = {}
@@ -188,41 +191,48 @@ class TableStore:
             parts.setdefault(key, []).append(f)
         return files, parts
 
-    def _written_files(self, target: str) -> list[str]:
+    def _written_files(self, target: str, schema: T.StructType) -> list[str]:
         """Data files of one batch folder, listed by Spark (in parallel for many folders)."""
         if not self._fs.exists(target):
             return []
-        try:
-            return sorted(self.spark.read.parquet(target).inputFiles())
-        except AnalysisException:
-            return []
+        # With a schema given, a folder without data files is no error but an empty list.
+        return sorted(self.spark.read.schema(schema).parquet(target).inputFiles())
 
-    def replace(self, df: DataFrame, sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None) -> int:
+    def replace(self, df: DataFrame, sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None, base: int | None = None) -> int:
         """Replace the whole table with ``df``; returns the new version.
 
         With ``run_id``, a table already committed by that run is left as it is.
+        ``base`` is the version that ``df`` was computed from, by default the newest.
         """
         if self.committed_by(run_id):
             return self.current_version()
+        base = (self.current_version() or 0) if base is None else base
         files, parts = self._write_files(df, sort_cols)
-        return self._commit(files, df.schema, parts, run_id, meta)
+        return self._commit(base, files, df.schema, parts, run_id, meta)
 
     def append(self, df: DataFrame, run_id: str | None = None, meta: dict | None = None) -> int:
         """Add ``df``'s rows as new files in one commit."""
         if self.committed_by(run_id):
             return self.current_version()
-        m = self._manifest()
+        base = self.current_version() or 0
+        m = self._manifest(base) if base else None
         schema = self.schema() or df.schema
         files, parts = self._write_files(df.select(*schema.fieldNames()))
         if parts is not None:
             merged = {k: list(v) for k, v in ((m or {}).get("partitions") or {}).items()}
             for k, fs in parts.items():
                 merged[k] = merged.get(k, []) + fs
-            return self._commit([f for v in merged.values() for f in v], schema, merged, run_id, meta)
-        return self._commit(((m or {}).get("files") or []) + files, schema, None, run_id, meta)
+            return self._commit(base, [f for v in merged.values() for f in v], schema, merged, run_id, meta)
+        return self._commit(base, ((m or {}).get("files") or []) + files, schema, None, run_id, meta)
 
     def write_partitions(
-        self, df: DataFrame, replace: Sequence[str], sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None
+        self,
+        df: DataFrame,
+        replace: Sequence[str],
+        sort_cols: Sequence[str] = (),
+        run_id: str | None = None,
+        meta: dict | None = None,
+        base: int | None = None,
     ) -> int:
         """Write ``df``'s rows into a partitioned table in one commit.
 
@@ -235,8 +245,8 @@ class TableStore:
             raise ValueError("write_partitions needs a partitioned table")
         if self.committed_by(run_id):
             return self.current_version()
-        m = self._manifest()
-        old_parts = (m or {}).get("partitions") or {}
+        base = (self.current_version() or 0) if base is None else base
+        old_parts = ((self._manifest(base) if base else None) or {}).get("partitions") or {}
         schema = self.schema() or df.schema
         _, new_parts = self._write_files(df.select(*schema.fieldNames()), sort_cols)
         replaced = set(replace)
@@ -244,7 +254,7 @@ class TableStore:
         for k, files in (new_parts or {}).items():
             parts[k] = parts.get(k, []) + files
         all_files = [f for v in parts.values() for f in v]
-        return self._commit(all_files, schema, parts, run_id, meta)
+        return self._commit(base, all_files, schema, parts, run_id, meta)
 
     def merge(self, updates: DataFrame, key: str, sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None) -> int:
         """Upsert ``updates`` on ``key``: rows with a stored key are replaced,
@@ -260,21 +270,26 @@ class TableStore:
             return self.replace(updates, sort_cols, run_id, meta)
         if self.committed_by(run_id):
             return self.current_version()
-        current = self.read()
+        base = self.current_version()
+        current = self.read(base)
+        # The updates are needed several times; computed once, they are also the same each time.
+        staged = f"{self.root}/staged/{uuid.uuid4().hex}"
+        updates.write.parquet(staged)
+        updates = self.spark.read.schema(updates.schema).parquet(staged)
         if not self.partition_by:
             merged = current.join(updates.select(key), key, "left_anti").unionByName(updates.select(*current.columns))
-            return self.replace(merged, sort_cols, run_id, meta)
+            return self.replace(merged, sort_cols, run_id, meta, base)
         pcol = self.partition_by
         upd_keys = updates.select(F.col(key).alias("_k"))
         moved = current.join(upd_keys, current[key] == upd_keys["_k"], "left_semi").select(pcol)
         touched = sorted({_partition_text(r[0]) for r in moved.union(updates.select(pcol)).distinct().collect()})
-        old_parts = (self._manifest() or {}).get("partitions") or {}
+        old_parts = (self._manifest(base) or {}).get("partitions") or {}
         rewritten = (
-            self.read(partitions=[t for t in touched if t in old_parts])
+            self.read(base, [t for t in touched if t in old_parts])
             .join(updates.select(key), key, "left_anti")
             .unionByName(updates.select(*current.columns))
         )
-        return self.write_partitions(rewritten, touched, sort_cols, run_id, meta)
+        return self.write_partitions(rewritten, touched, sort_cols, run_id, meta, base)
 
 
 def _partition_text(value) -> str:

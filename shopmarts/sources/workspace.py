@@ -1,36 +1,30 @@
 """Where jobs store their tables.
 
-Stored tables live under the cluster's shared checkpoint folder (the
-``spark.checkpoint.dir`` setting, readable on every executor), never on a
-machine-local temporary folder.  Each run takes a fresh sub-folder so runs
-never overwrite each other's files.
+Stored tables live in a folder that all executors share: that of
+``spark.checkpoint.dir``, or else Spark's warehouse.  Each run takes a fresh
+sub-folder, so runs never overwrite each other's files.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
-
-    A session running in local mode without one gets a fresh folder on this
-    machine (which is then shared by all its executor threads); any other
-    session must name a shared folder in ``spark.checkpoint.dir``.
-    """
+def shared_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder; its warehouse folder if there is none."""
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors before running jobs that store tables")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="shopmarts-"))
-        root = sc.getCheckpointDir()
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write to the shared folder where the session names no other."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job``."""
-    return f"{checkpoint_root(spark)}/shopmarts/{job}/{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/shopmarts/{job}/{uuid.uuid4().hex}"

@@ -1,4 +1,4 @@
-ws AS (SELECT chr(32) || chr(9) || chr(10) || chr(13) || chr(11) || chr(12) AS chars),
+ws AS (SELECT array_to_string(list_transform([9, 10, 11, 12, 13, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196, 8197, 8198, 8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288], lambda c: chr(c)), '') AS chars),
 stg_customers AS (
     SELECT customer_id,
         lower(trim(email, (SELECT chars FROM ws))) AS email,

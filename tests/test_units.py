@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shopmarts.functions import product_array, strip_ws, sunday_week_of_year
 from shopmarts.operators.calendar import date_spine, dim_date
 from shopmarts.operators.history import scd2
+from shopmarts.operators.products import delivered_lines, product_sales
 from shopmarts.operators.ranking import ranked, sequence_within
 from shopmarts.operators.staging import latest_by_key, stg_products
 from shopmarts.sources.csv import load_csv, write_csv
@@ -146,3 +147,29 @@ def test_csv_rejects_malformed(spark, tmp_path):
     path.write_text("order_id,customer_id,order_date,order_status,total_amount,shipping_cost,tax_amount,ingested_at\nx,1,2024-01-01,\"a\",1,1,1,2024-01-01 00:00:00.000000\n")
     with pytest.raises(Exception):
         load_csv(spark, str(path), SHOP_ORDERS).collect()
+
+
+def test_strip_ws_removes_non_breaking_and_other_wide_spaces(spark):
+    rows = spark.createDataFrame([("\u00a0Spain\u3000",), ("\u2009\x85 a\u00a0b\t\u2028",)], "t string")
+    assert [r.t for r in rows.select(strip_ws("t").alias("t")).collect()] == ["Spain", "a\u00a0b"]
+
+
+def test_second_of_two_writers_is_refused(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "t"))
+    rows = spark.createDataFrame([(1, "a")], "id long, v string")
+    read = store.replace(rows)
+    store.append(spark.createDataFrame([(2, "b")], "id long, v string"))
+    with pytest.raises(Exception, match="another writer committed first"):
+        store.replace(rows, base=read)
+    assert sorted(r.id for r in store.read().collect()) == [1, 2]
+
+
+def test_product_totals_meet_the_catalogue_after_they_are_summed(spark):
+    """One product on very many lines must not gather its lines in one task."""
+    lines = spark.createDataFrame([(i % 5, i % 2, 2, 3.0, 6.0) for i in range(20)], "order_id long, product_id long, quantity long, unit_price double, total_price double")
+    orders = spark.createDataFrame([(i, dt.date(2024, 1, 1 + i), i % 2, "delivered") for i in range(5)], "order_id long, order_date date, customer_id long, order_status string")
+    catalogue = spark.createDataFrame([(0, 1.0), (1, None)], "product_id long, cost double")
+    sales = product_sales(delivered_lines(lines, orders), catalogue)
+    assert {r.product_id: (r.total_orders, r.total_quantity_sold, r.unique_customers, r.total_cost) for r in sales.collect()} == {0: (5, 20, 2, 20.0), 1: (5, 20, 2, None)}
+    tree = sales._jdf.queryExecution().optimizedPlan().toString()
+    assert tree.index("Join Inner, (product_id") < tree.index("Aggregate [product_id")
