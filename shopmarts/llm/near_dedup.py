@@ -63,12 +63,12 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """One row of HASHES minima for each text that has shingles."""
+    """One row of HASHES minima for each text that has shingles; 16 bits of each, which tell shingles apart."""
     x = mix(sets)
     start = first[:-1][np.diff(first) > 0]
-    out = np.empty((len(start), HASHES), np.uint32)
+    out = np.empty((len(start), HASHES), np.uint16)
     for i, factor in enumerate(_FACTORS if len(start) else ()):
-        out[:, i] = np.minimum.reduceat(x * factor, start) >> np.uint64(32)
+        out[:, i] = np.minimum.reduceat(x * factor, start) >> np.uint64(24) & np.uint64(0xFFFF)
     return out
 
 
@@ -95,7 +95,7 @@ def sketch(text: pa.Array) -> pa.Array:
 
 def bands(signature: Column) -> Column:
     """One key per band, from the signature's bytes."""
-    width = 4 * ROWS
+    width = 2 * ROWS
     return F.array(*(F.xxhash64(F.lit(b), F.substring(signature, 1 + b * width, width)) for b in range(BANDS)))
 
 
@@ -130,7 +130,7 @@ def survivors(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
 
 
 def _signed(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, HASHES)
 
 
 def may_be_similar(a: Column, b: Column, threshold: float) -> Column:
@@ -172,7 +172,7 @@ def rest_pairs(members: DataFrame, percent: int) -> DataFrame:
         largest = root == np.bincount(root).argmax()
         table = table.take(np.argsort(largest, kind="stable")).combine_chunks()
         node, root = np.array(table["node"].to_pylist(), object), root[np.argsort(largest, kind="stable")]
-        own, signed = table["own"].to_numpy(), np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, HASHES)
+        own, signed = table["own"].to_numpy(), np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, HASHES)
         size = table["n_shingles"].to_numpy()
         i, j = key[1].as_py(), key[2].as_py()
         a, b = [], []
