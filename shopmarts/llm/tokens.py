@@ -9,10 +9,11 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Unicode white space.  A text is cut before white space that follows a word; BPE tokenizers with a
-#: word-splitting pre-tokenizer never build a token across such a cut.
+#: Unicode white space.  A text is cut before white space that follows a word, and between letters and
+#: a mark; BPE tokenizers with a word-splitting pre-tokenizer never build a token across such a cut.
 _WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
+_LETTER = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_PIECE = re.compile(f"[{_WHITE}]*[{_LETTER}]+(?=[.,!?;:])|[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 #: Characters that some pattern libraries count as white space and others don't.
 _DOUBTFUL = re.compile(r"[\x1c-\x1f\u180e\u200b\ufeff]")
 #: Distinct pieces kept in memory; about 150 bytes each.
@@ -37,7 +38,7 @@ class Encoder(dict):
         return ids
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         """The same ids as encoding the whole text at once gives."""
