@@ -31,11 +31,13 @@ LENGTHS = np.array([[(c >> shift & 3) + 1 for shift in (0, 2, 4, 6)] for c in ra
 
 
 def encode_block(doc_ids: list[int | None], counts: np.ndarray, ids: np.ndarray) -> bytes:
-    distinct, which, often = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-often, kind="stable")
-    place = np.empty(len(order), np.uint32)
-    place[order] = np.arange(len(order), dtype=np.uint32)
-    rank = place[which]
+    # Ids are below the size of a vocabulary, so counting them needs no sort.
+    often = np.bincount(ids)
+    distinct = np.flatnonzero(often)
+    order = np.argsort(-often[distinct], kind="stable")
+    place = np.zeros(len(often), np.uint32)
+    place[distinct[order]] = np.arange(len(order), dtype=np.uint32)
+    rank = place[ids]
     size = 1 + (rank >= 1 << 8).astype(np.uint8) + (rank >= 1 << 16) + (rank >= 1 << 24)
     at = np.cumsum(size, dtype=np.int64) - size
     data = np.empty(int(size.sum(dtype=np.int64)), np.uint8)
