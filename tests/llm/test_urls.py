@@ -8,7 +8,7 @@ URLS = [
     None, "", "no scheme", "http://A.Net/x", "http://net/en/", "http://x.example.net/en/1", "http://example.net/EN/1", "http://example.net?/en/",
     "ftp://example.com/de/a?b#c", "https://notexample.com/de/", "https://a.org/fr/casino", "http://x.com/casino", "http://x.com/casinos",
     "http://cheap-pills.com/", "http://free.com/free", "http://x.com/FREE_bets", "a://b://c/d", "http://x.org\n/fr/",
-]
+]
 
 
 def plain(url):
