@@ -8,8 +8,8 @@ the threshold.  What survives is compared on the full sets.
 
 Nodes that share a band are first compared with a few of them, the hubs, which
 joins large groups without forming their pairs.  Only where a band still holds
-nodes of different groups after that, all its remaining pairs are compared, in
-blocks.
+nodes of different groups after that, all its remaining pairs are compared:
+signatures within the band, then full texts between the blocks they live in.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ BATCH = 25
 MISS = 1e-6
 #: Hubs per band after the first round.
 HUBS = 4
-#: Nodes that one task compares with as many others.
+#: Nodes that one task compares with as many others, and the shingles that their texts may hold together.
 BLOCK = 1000
+BLOCK_SHINGLES = 1 << 21
 
 _FACTORS = np.random.default_rng(7).integers(1 << 62, 1 << 63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOW48 = np.uint64((1 << 48) - 1)
@@ -129,7 +130,7 @@ def survivors(a: np.ndarray, b: np.ndarray, threshold: float) -> np.ndarray:
     return out
 
 
-def _signed(column: pa.Array) -> np.ndarray:
+def _signed(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, HASHES)
 
 
@@ -158,35 +159,76 @@ def are_similar(a: Column, b: Column, percent: int) -> Column:
     return judged(a, b)
 
 
-def rest_pairs(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs of different groups among all nodes that share a band, compared in blocks of BLOCK nodes."""
-    blocks = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    placed = members.join(stored(blocks, "band_blocks"), "band").withColumn("own", F.pmod(F.xxhash64("node"), "blocks"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+def rest_blocks(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``i``, ``j`` of home blocks that hold candidates of different groups.
+
+    ``members`` has a row per band and node.  Nodes that share a band are
+    compared by signature, in parts of BLOCK nodes.
+    """
+    parts = members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    placed = members.join(stored(parts, "band_parts"), "band").withColumn("own", F.pmod(F.xxhash64("node"), "parts"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     placed = placed.withColumn("other", other).withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
         root = np.unique(np.array(table["root"].to_pylist(), object), return_inverse=True)[1]
         # The largest group comes last: its own pairs are never looked at.
         largest = root == np.bincount(root).argmax()
-        table = table.take(np.argsort(largest, kind="stable")).combine_chunks()
-        node, root = np.array(table["node"].to_pylist(), object), root[np.argsort(largest, kind="stable")]
-        own, signed = table["own"].to_numpy(), np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint16).reshape(-1, HASHES)
-        size = table["n_shingles"].to_numpy()
-        i, j = key[1].as_py(), key[2].as_py()
-        a, b = [], []
+        order = np.argsort(largest, kind="stable")
+        root, own, size, signed = root[order], table["own"].to_numpy()[order], table["n_shingles"].to_numpy()[order], _signed(table["signature"])[order]
+        homes, home = np.unique(table["home"].to_numpy()[order], return_inverse=True)
+        same, met = key[1].as_py() == key[2].as_py(), np.zeros((len(homes), len(homes)), bool)
         for k in range(np.count_nonzero(~largest)):
-            m, n = size[k], size[k + 1 :]
-            near = 100 * np.minimum(m, n) >= percent * np.maximum(m, n)
-            rest = np.flatnonzero(near & (root[k + 1 :] != root[k]) & ((i == j) | (own[k + 1 :] != own[k]))) + k + 1
+            new = ~met[home[k], home[k + 1 :]] & (root[k + 1 :] != root[k]) & (same | (own[k + 1 :] != own[k]))
+            rest = np.flatnonzero(new & _sizes_allow(size[k], size[k + 1 :], percent)) + k + 1
+            near = home[rest[survivors(signed[k : k + 1], signed[rest], percent / 100)]]
+            met[home[k], near] = met[near, home[k]] = True
+        i, j = np.nonzero(np.triu(met))
+        return pa.table({"i": homes[i], "j": homes[j]})
+
+    columns = placed.select("band", "i", "j", "own", "node", "home", "root", "n_shingles", "signature")
+    found = columns.groupBy("band", "i", "j").applyInArrow(compare, "i long, j long")
+    return found.select(F.least("i", "j").alias("i"), F.greatest("i", "j").alias("j")).distinct()
+
+
+def block_links(blocks: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Links between groups among the full texts of each pair of home blocks.
+
+    Texts travel once per pair of blocks, not once per candidate, and within a
+    task no pair is compared whose groups are linked already.
+    """
+    sides = blocks.select("i", "j", F.explode(F.array_distinct(F.array("i", "j"))).alias("home"))
+
+    def compare(key: tuple, table: pa.Table) -> pa.Table:
+        parts = [shingle_sets(part.column("text")) for batch in table.to_batches() for part in slices(batch, "text")]
+        sets = np.concatenate([part for part, _ in parts])
+        size = np.concatenate([np.diff(first) for _, first in parts]).astype(np.int64)
+        first = np.concatenate([[0], np.cumsum(size)])
+        node, home, signed = table["node"].to_pylist(), table["home"].to_numpy(), _signed(table["signature"])
+        root = np.unique(np.array(table["root"].to_pylist(), object), return_inverse=True)[1]
+        same, a, b = key[0].as_py() == key[1].as_py(), [], []
+        for k in range(len(node) - 1):
+            new = (root[k + 1 :] != root[k]) & (same | (home[k + 1 :] != home[k]))
+            rest = np.flatnonzero(new & _sizes_allow(size[k], size[k + 1 :], percent)) + k + 1
             rest = rest[survivors(signed[k : k + 1], signed[rest], percent / 100)]
-            a += [node[k]] * len(rest)
-            b += node[rest].tolist()
+            if not len(rest):
+                continue
+            own, start = sets[first[k] : first[k + 1]], np.concatenate([[0], np.cumsum(size[rest])[:-1]])
+            theirs = sets[np.repeat(first[rest] - start, size[rest]) + np.arange(size[rest].sum())]
+            shared = np.add.reduceat((own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs).astype(np.int64), start)
+            for m in rest[100 * shared >= percent * (size[k] + size[rest] - shared)]:
+                if root[m] != root[k]:
+                    root[root == root[m]] = root[k]
+                    a.append(node[k])
+                    b.append(node[m])
         return pa.table([pa.array(a, pa.binary()), pa.array(b, pa.binary())], names=["a", "b"])
 
-    columns = placed.select("band", "i", "j", "own", "node", "root", "n_shingles", "signature")
-    return columns.groupBy("band", "i", "j").applyInArrow(compare, "a binary, b binary").distinct()
+    placed = sides.join(nodes, "home").select("i", "j", "home", "node", "root", "signature", "text")
+    return placed.groupBy("i", "j").applyInArrow(compare, "a binary, b binary")
+
+
+def _sizes_allow(n: int, others: np.ndarray, percent: int) -> np.ndarray:
+    return 100 * np.minimum(n, others) >= percent * np.maximum(n, others)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -210,22 +252,25 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     nodes = stored(nodes.select("node", F.col("head.doc_id").alias("first_id"), "head.row_key", "head.n_shingles", "head.signature"), "shingle_sets")
 
     # Bands that several nodes share.
-    banded = nodes.select("node", F.explode(bands(F.col("signature"))).alias("band"))
-    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1"), "shared_bands")
+    banded = nodes.select("node", "n_shingles", F.explode(bands(F.col("signature"))).alias("band"))
+    counted = banded.groupBy("band").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"))
+    shared = stored(counted.filter("n > 1"), "shared_bands")
     # The original of many edited copies is nearer to each than they are to each other, so it shares most bands.
-    members = stored(banded.join(shared, "band"), "band_members")
-    central = members.groupBy("node").agg(F.sum("n").alias("near"))
-    candidates = stored(central.join(nodes, "node"), "candidates")
-    members = stored(members.drop("n").join(candidates.select("node", "near"), "node"), "ranked_members")
+    members = stored(banded.drop("n_shingles").join(shared, "band"), "band_members")
+    # A node lives with others of its fullest band, so that the nodes near it live in few blocks.
+    central = members.groupBy("node").agg(F.sum("n").alias("near"), F.max(F.struct("n", "band", "size")).alias("fullest"))
+    blocks = F.ceil(F.greatest(F.col("fullest.n") / BLOCK, F.col("fullest.size") / BLOCK_SHINGLES))
+    home = F.xxhash64("fullest.band", F.pmod(F.xxhash64("node"), blocks))
+    candidates = stored(central.select("node", "near", home.alias("home")).join(nodes, "node"), "candidates")
+    members = stored(members.drop("n", "size").join(candidates.select("node", "near"), "node"), "ranked_members")
     needed = candidates.select("node", "row_key")
     text = stored(keyed.select("row_key", "text").join(needed, "row_key").groupBy("node").agg(F.first("text").alias("text")), "candidate_texts")
 
-    def verified(pairs: DataFrame, compared: bool = False) -> DataFrame:
-        if not compared:
-            signed = candidates.select("node", "signature", "n_shingles")
-            both = pairs.join(signed.toDF("a", "x", "m"), "a").join(signed.toDF("b", "y", "n"), "b")
-            both = both.filter(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
-            pairs = stored(both.filter(may_be_similar(F.col("x"), F.col("y"), threshold)).select("a", "b"), "candidate_pairs")
+    def verified(pairs: DataFrame) -> DataFrame:
+        signed = candidates.select("node", "signature", "n_shingles")
+        both = pairs.join(signed.toDF("a", "x", "m"), "a").join(signed.toDF("b", "y", "n"), "b")
+        both = both.filter(100 * F.least("m", "n") >= percent * F.greatest("m", "n"))
+        pairs = stored(both.filter(may_be_similar(F.col("x"), F.col("y"), threshold)).select("a", "b"), "candidate_pairs")
         both = pairs.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
         return stored(both.filter(are_similar(F.col("x"), F.col("y"), percent)).select("a", "b"), "confirmed_links")
 
@@ -254,8 +299,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     # Hubs hardly link anything more: what still shares a band across groups is compared in full.
     grouped = _with_roots(members, roots)
     mixed = stored(grouped.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low != high"), "mixed_bands")
-    rest = grouped.join(mixed.select("band"), "band").join(candidates.select("node", "signature", "n_shingles"), "node")
-    linked(verified(rest_pairs(rest, percent), compared=True))
+    rest = grouped.join(mixed.select("band"), "band").join(candidates.select("node", "home", "signature", "n_shingles"), "node")
+    unlinked = stored(rest_blocks(rest, percent), "block_pairs")
+    full = _with_roots(candidates.select("node", "home", "signature"), roots).join(text, "node")
+    linked(stored(block_links(unlinked, full, percent), "confirmed_links"))
 
     rooted = _with_roots(nodes.select("node", "first_id"), roots)
     smallest = stored(rooted.groupBy("root").agg(F.min("first_id").alias("smallest")), "group_ids")

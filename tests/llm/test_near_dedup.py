@@ -43,11 +43,26 @@ def test_odd_rows(spark):
 
 def test_pairs_that_hubs_miss_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_dedup, "BLOCK", 3)
-    signed = near_dedup.signatures(*near_dedup.shingle_sets(pa.array(["a b c d e f g h"] * 7 + ["other words in here now"])))
-    rows = [(1, bytes([i]), bytes([i]), 4, s.tobytes()) for i, s in enumerate(signed)]
-    members = spark.createDataFrame(rows, "band long, node binary, root binary, n_shingles long, signature binary")
-    found = {tuple(sorted((r.a[0], r.b[0]))) for r in near_dedup.rest_pairs(members, 80).collect()}
-    assert found == {(i, j) for j in range(7) for i in range(j)}
+    texts = ["a b c d e f g h"] * 7 + ["other words in here now"]
+    signed = near_dedup.signatures(*near_dedup.shingle_sets(pa.array(texts)))
+    rows = [(1, bytes([i]), i, bytes([i]), 4, s.tobytes(), t) for i, (s, t) in enumerate(zip(signed, texts))]
+    members = spark.createDataFrame(rows, "band long, node binary, home long, root binary, n_shingles long, signature binary, text string")
+    blocks = near_dedup.rest_blocks(members.drop("text"), 80)
+    assert {(r.i, r.j) for r in blocks.collect()} == {(i, j) for j in range(7) for i in range(j)}
+    links = near_dedup.block_links(blocks, members.drop("band", "n_shingles"), 80)
+    assert {(r.a[0], r.b[0]) for r in links.collect()} | {(r.b[0], r.a[0]) for r in links.collect()} >= {(i, j) for j in range(7) for i in range(j)}
+
+
+def test_many_edits_of_one_text_that_are_hardly_alike(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 20)
+    rng = random.Random(3)
+    first, texts = [f"w{i}" for i in range(150)], []
+    for _ in range(150):
+        text = first.copy()
+        for at in rng.sample(range(150), rng.choice([1, 2, 3, 4])):
+            text[at] = f"w{rng.randrange(10**6)}"
+        texts.append(" ".join(text))
+    assert groups(documents(spark, texts), 85) == near_groups(list(enumerate(texts)), 85)
 
 
 def test_matches_estimate_similarity():
