@@ -59,8 +59,17 @@ def date_spine(spark: SparkSession, start: dt.date, end: dt.date, part: str = "d
 
 def dim_date(spark: SparkSession, start: dt.date = dt.date(2023, 1, 1), end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
     """Calendar attributes for each day; Sunday is day 1 and starts the week."""
-    n = (end - start).days
-    days = spark.range(0, n + 1).select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date_day"))
+    return with_calendar(date_spine(spark, start, end))
+
+
+def dim_date_for_orders(orders: DataFrame) -> DataFrame:
+    """Calendar attributes for each day from the first to the last order date; no rows without order dates."""
+    bounds = orders.agg(F.min("order_date").alias("start"), F.max("order_date").alias("end"))
+    return with_calendar(date_spines(bounds, ("day",)))
+
+
+def with_calendar(days: DataFrame) -> DataFrame:
+    """The calendar attributes of each ``date_day``."""
     d = F.col("date_day")
     return days.select(
         "date_day",

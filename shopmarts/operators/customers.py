@@ -279,3 +279,16 @@ def registration_to_first_order(history: DataFrame, stg_customers: DataFrame) ->
         F.max("_lag").cast("bigint").alias("max_lag_days"),
         F.count_if(F.col("_lag") < 0).alias("early_buyers"),
     )
+
+
+def customer_value_bands(dim: DataFrame) -> DataFrame:
+    """Customers and revenue per band of lifetime revenue and segment, for sizing campaigns.
+
+    Bands begin at 100, 200, 500, 1000, 2000, 5000 and so on without end; a
+    lifetime revenue below 100, after rounding to cents, has the NULL band.
+    """
+    whole = F.floor(round_half_away(F.col("lifetime_revenue")))
+    power = F.rpad(F.lit("1"), F.length(whole.cast("string")), F.lit("0")).cast("bigint")
+    start = F.when(whole >= 5 * power, 5 * power).when(whole >= 2 * power, 2 * power).otherwise(power)
+    banded = dim.withColumn("band_from", F.when(whole >= S.MONETARY_REVENUE_MIN[-1], start))
+    return banded.groupBy("band_from", "customer_segment").agg(F.count("*").alias("customer_count"), F.sum("lifetime_revenue").alias("total_revenue"))

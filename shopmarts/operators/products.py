@@ -272,3 +272,47 @@ def category_revenue_quartiles_approx(performance: DataFrame, accuracy: int = 10
     return rows.groupBy("category").agg(F.count(F.lit(1)).alias("product_count"), q.alias("_q")).select(
         "category", "product_count", F.col("_q")[0].alias("revenue_p25"), F.col("_q")[1].alias("revenue_p50"), F.col("_q")[2].alias("revenue_p75")
     )
+
+
+def product_affinity_by_category(sold: DataFrame) -> DataFrame:
+    """How many orders each two categories share, ranked within the first.
+
+    Orders are reduced to their set of categories, and equal sets are counted
+    before any pair is formed.
+    """
+    sets = sold.where("category is not null").groupBy("order_id").agg(F.sort_array(F.collect_set("category")).alias("categories"))
+    counted = sets.where(F.size("categories") > 1).groupBy("categories").agg(F.count("*").alias("n"))
+    one = counted.select("n", "categories", F.explode("categories").alias("category"))
+    pairs = one.select("n", "category", F.explode("categories").alias("other_category")).where("category != other_category")
+    shared = pairs.groupBy("category", "other_category").agg(F.sum("n").alias("order_count"))
+    best = Window.partitionBy("category").orderBy(F.desc("order_count"), "other_category")
+    return shared.withColumn("affinity_rank", F.row_number().over(best).cast("bigint"))
+
+
+SEGMENT_PRODUCT_MIX = """
+WITH per_order AS (
+    SELECT customer_segment, category, abc_class, customer_id, order_id, sum(quantity) AS quantity, sum(revenue) AS revenue
+    FROM {lines} JOIN int_customer_order_history USING (customer_id) JOIN int_product_performance USING (product_id)
+    GROUP BY ALL
+), per_buyer AS (
+    SELECT customer_segment, category, abc_class, customer_id, count(*) AS orders, sum(quantity) AS quantity, sum(revenue) AS revenue
+    FROM per_order GROUP BY ALL
+)
+SELECT customer_segment, category, abc_class, count(*) AS customer_count, sum(orders) AS order_count,
+    sum(quantity) AS quantity, sum(revenue) AS revenue
+FROM per_buyer GROUP BY customer_segment, category, abc_class
+"""
+
+
+def segment_product_mix(delivered: DataFrame, history: DataFrame, performance: DataFrame) -> DataFrame:
+    """What each customer segment buys, by product category and ABC class.
+
+    Exposes ``history`` and ``performance`` as session views under their model
+    names, for this and other SQL.  Lines are summed per order and product
+    before the joins, so a product on every tenth line costs little.
+    """
+    history.createOrReplaceTempView("int_customer_order_history")
+    performance.createOrReplaceTempView("int_product_performance")
+    sums = F.sum("quantity").alias("quantity"), F.sum("total_price").alias("revenue")
+    lines = delivered.groupBy("product_id", "order_id", "customer_id").agg(*sums)
+    return delivered.sparkSession.sql(SEGMENT_PRODUCT_MIX, lines=lines)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators import cohorts, customers, landing_profile, monitoring, orders, products, quality, validation
 from shopmarts.operators.calendar import date_spines
+from shopmarts.operators.calendar import dim_date_for_orders as order_calendar
 from shopmarts.plans.layouts import LAYOUTS
 from shopmarts.plans.marts import Marts
 from shopmarts.settings import Settings
@@ -99,6 +100,10 @@ def segment_country_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.segment_country_summary(marts(spark, source_dir).dim_customers)
 
 
+def customer_value_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_value_bands(marts(spark, source_dir).dim_customers)
+
+
 def missing_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return customers.missing_segments(marts(spark, source_dir).dim_customers)
 
@@ -125,6 +130,15 @@ def category_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.category_daily_sales(marts(spark, source_dir).sold_lines)
 
 
+def product_affinity_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return products.product_affinity_by_category(marts(spark, source_dir).sold_lines)
+
+
+def segment_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = marts(spark, source_dir)
+    return products.segment_product_mix(m.delivered_lines, m.int_customer_order_history, m.int_product_performance)
+
+
 def price_tier_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return products.price_tier_revenue(marts(spark, source_dir).sold_lines)
 
@@ -163,6 +177,10 @@ def calendar_spines(spark: SparkSession, source_dir: str, settings: Settings = S
     return date_spines(bounds)
 
 
+def dim_date_for_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_calendar(read_landing(session(spark), source_dir, "shop_orders"))
+
+
 def unknown_order_statuses(spark: SparkSession, source_dir: str) -> DataFrame:
     from shopmarts.settings import ORDER_STATUSES
 

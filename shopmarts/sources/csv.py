@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Text layout of the shop's CSV exports.
+# Text layout of the shop's CSV exports.  NULL is an empty field without quotes, an empty text one with quotes;
+# the null value is a code point that Unicode keeps out of texts, so that no quoted text reads as NULL.
 CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -13,8 +16,9 @@ CSV_OPTIONS = {
     "multiLine": "true",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    "nullValue": "",
+    "nullValue": "\ufdd0",
     "emptyValue": "",
+    "maxCharsPerColumn": "-1",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -32,17 +36,22 @@ def load_csv(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a DataFrame in the export layout that ``load_csv`` reads."""
-    (
-        df.write.mode("errorifexists")
-        .option("header", "true")
-        .option("quoteAll", "true")
-        .option("escape", '"')
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    """Write a DataFrame in the export layout that ``load_csv`` reads.
+
+    Only text stands in quotes, which Spark's CSV writer can't do (it quotes
+    all fields, NULL too, or only those that need it); so lines are built here.
+    """
+    line = F.concat_ws(",", *(F.coalesce(_field(field), F.lit("")) for field in df.schema))
+    # Row numbers begin anew in the lower 33 bits for each partition, which becomes one file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    header = F.lit(",".join(df.columns) + "\n")
+    df.select(F.concat(F.when(first, header).otherwise(""), line)).write.option("maxRecordsPerFile", 0).text(path)
+
+
+def _field(field: T.StructField) -> Column:
+    column = F.col(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return F.concat(F.lit('"'), F.replace(column, F.lit('"'), F.lit('""')), F.lit('"'))
+    if isinstance(field.dataType, T.TimestampType):
+        return F.date_format(column, CSV_OPTIONS["timestampFormat"])
+    return column.cast("string")

@@ -54,6 +54,10 @@ NAMES = (
     "source_freshness",
     "missing_segments",
     "cohort_retention_matrix",
+    "customer_value_bands",
+    "dim_date_for_orders",
+    "product_affinity_by_category",
+    "segment_product_mix",
 )
 
 

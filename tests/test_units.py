@@ -135,11 +135,13 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     rows = [
         (1, 10, dt.date(2024, 1, 2), ' de"livered\t', 10.5, None, 1.0, dt.datetime(2024, 1, 2, 3, 4, 5, 123456, tzinfo=UTC)),
         (2, None, None, "line\nbreak", None, 0.0, None, dt.datetime(2024, 1, 3, tzinfo=UTC)),
+        (3, None, None, "", None, 0.0, None, None),
+        (4, None, None, None, None, 1e-7, None, None),
     ]
     df = spark.createDataFrame(rows, SHOP_ORDERS)
     write_csv(df, str(tmp_path / "csv"))
     back = load_csv(spark, str(tmp_path / "csv"), SHOP_ORDERS)
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+    assert sorted((tuple(r) for r in back.collect()), key=lambda r: r[0]) == sorted((tuple(r) for r in df.collect()), key=lambda r: r[0])
 
 
 def test_csv_rejects_malformed(spark, tmp_path):
