@@ -175,3 +175,17 @@ def test_product_totals_meet_the_catalogue_after_they_are_summed(spark):
     assert {r.product_id: (r.total_orders, r.total_quantity_sold, r.unique_customers, r.total_cost) for r in sales.collect()} == {0: (5, 20, 2, 20.0), 1: (5, 20, 2, None)}
     tree = sales._jdf.queryExecution().optimizedPlan().toString()
     assert tree.index("Join Inner, (product_id") < tree.index("Aggregate [product_id")
+
+
+def test_history_closes_and_opens_versions(spark):
+    from shopmarts.operators.history import scd2
+
+    day = lambda d: dt.datetime(2024, 1, d)
+    held = spark.createDataFrame(
+        [(1, "a", day(1), day(1), None), (2, "b", day(1), day(1), None), (3, "c", day(5), day(5), None)],
+        "k int, v string, at timestamp, valid_from timestamp, valid_to timestamp",
+    )
+    now = spark.createDataFrame([(1, "x", day(3)), (3, "y", day(5)), (4, "z", day(3))], "k int, v string, at timestamp")
+    got = {(r.k, r.v, r.valid_from.day, r.valid_to and r.valid_to.day) for r in scd2(held, now, "k", "at", ["v"]).collect()}
+    # 1 is newer, 2 has gone, 3 carries the stamp it had, 4 is new.
+    assert got == {(1, "a", 1, 3), (1, "x", 3, None), (2, "b", 1, None), (3, "c", 5, None), (4, "z", 3, None)}
