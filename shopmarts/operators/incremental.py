@@ -48,20 +48,46 @@ def fct_orders_updates(
     stg_products: DataFrame,
     dim_customers: DataFrame,
     stored: DataFrame | None,
+    carry_history: bool = False,
 ) -> DataFrame:
     """Fact rows for orders dated after the stored fact's maximum.
 
     Sequences are numbered within the new rows only, so they restart at 1
     for each customer in every refresh; stored rows keep their numbers.
+    With ``carry_history`` they go on after the customer's largest number
+    among the stored rows that this refresh doesn't replace.
     """
-    orders = stg_orders if stored is None else rows_after_watermark(stg_orders, "order_date", watermark(stored, "order_date"))
-    return order_ops.fct_orders(orders, stg_items, stg_products, dim_customers)
+    if stored is None:
+        return order_ops.fct_orders(stg_orders, stg_items, stg_products, dim_customers)
+    orders = rows_after_watermark(stg_orders, "order_date", watermark(stored, "order_date"))
+    updates = order_ops.fct_orders(orders, stg_items, stg_products, dim_customers)
+    return continue_sequences(updates, stored) if carry_history else updates
+
+
+def continue_sequences(updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Raise each customer's new order numbers by the largest one that stays stored."""
+    staying = stored.join(updates.select("order_id"), "order_id", "left_anti")
+    last = staying.groupBy(F.col("customer_id").alias("_customer")).agg(F.max("customer_order_sequence").alias("_last"))
+    number = F.col("customer_order_sequence") + F.coalesce("_last", F.lit(0))
+    numbered = updates.join(last, F.col("customer_id").eqNullSafe(F.col("_customer")), "left")
+    return numbered.withColumn("customer_order_sequence", number).select(*updates.columns)
 
 
-def daily_sales_updates(fct: DataFrame, stored: DataFrame | None, settings: Settings = Settings()) -> DataFrame:
-    """Daily rows for days after the stored maximum; trends look only at the new days."""
-    rows = fct if stored is None else rows_after_watermark(fct, "order_date", watermark(stored, "date"))
-    return order_ops.daily_sales_summary(rows, settings)
+def daily_sales_updates(fct: DataFrame, stored: DataFrame | None, settings: Settings = Settings(), carry_history: bool = False) -> DataFrame:
+    """Daily rows for days after the stored maximum.
+
+    Trends look only at the new days, or with ``carry_history`` also back
+    into the stored ones.
+    """
+    if stored is None:
+        return order_ops.daily_sales_summary(fct, settings)
+    mark = watermark(stored, "date")
+    rows = rows_after_watermark(fct, "order_date", mark)
+    if not carry_history:
+        return order_ops.daily_sales_summary(rows, settings)
+    days = stored.select(*order_ops.DAILY_METRIC_COLUMNS).unionByName(order_ops.daily_sales_metrics(rows))
+    trended = order_ops.with_trends(days, settings).select(*order_ops.DAILY_METRIC_COLUMNS, *order_ops.TREND_COLUMNS)
+    return rows_after_watermark(trended, "date", mark)
 
 
 def skipped_by_watermark(raw_orders: DataFrame, stored_before: DataFrame, since) -> DataFrame:

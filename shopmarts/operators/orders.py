@@ -176,3 +176,14 @@ def monthly_sales_summary(fct: DataFrame) -> DataFrame:
         safe_ratio(F.sum("_revenue"), F.sum("_revenue_n").cast("double")).alias("avg_order_value"),
         F.count_if(known & F.col("_new")).alias("new_customers"),
     )
+
+
+def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders, revenue and new customers per day in two daily summaries; NULL where one lacks the day."""
+    shown = {"orders": "total_orders", "revenue": "total_revenue", "new_customers": "new_customers"}
+
+    def side(daily: DataFrame, name: str) -> DataFrame:
+        return daily.select("date", *(F.col(c).alias(f"{out}_{name}") for out, c in shown.items()))
+
+    both = side(before, "before").unionByName(side(after, "after"), allowMissingColumns=True)
+    return both.groupBy("date").agg(*(F.max(f"{out}_{name}").alias(f"{out}_{name}") for out in shown for name in ("before", "after")))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.operators import history, incremental, quality
+from shopmarts.operators import history, incremental, orders, quality
 from shopmarts.plans.layouts import BUILD_TABLES, LAYOUTS
 from shopmarts.plans.marts import Marts
 from shopmarts.settings import Settings
@@ -178,6 +178,22 @@ def refresh(spark: SparkSession, landing: Landing, settings: Settings, root: str
     return wh.row_counts()
 
 
+def repair_orders(spark: SparkSession, landing: Landing, settings: Settings, root: str, run_id: str | None = None) -> DataFrame:
+    """Rebuild the order, fact and daily tables in full, bringing in the rows that refreshes skipped.
+
+    Each table is replaced in one commit.  Returns every day's figures before
+    and after; the old summary is read at the version found at the start.
+    """
+    wh = Warehouse(spark, root)
+    daily = wh.table("daily_sales_summary")
+    before = daily.read(version=daily.current_version())
+    run = _Run(wh, run_id or f"repair@{settings.run_ts.isoformat()}", None)
+    m = Marts(spark, landing, settings)
+    for name in ("stg_orders", "fct_orders", "daily_sales_summary"):
+        m.use(**{name: run.replace(name, getattr(m, name))})
+    return orders.compare_days(before, m.daily_sales_summary)
+
+
 def _store_mart_tests(wh: Warehouse, run_id: str) -> None:
     results = quality.mart_tests(
         wh.read("customer_segments"),

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmarts.functions import first_of_month
-from shopmarts.operators import history, incremental, staging
+from shopmarts.operators import history, incremental, persons, repeat_buyers, staging
 from shopmarts.operators.staging import STG_ORDER_COLUMNS
-from shopmarts.plans.builds import MID_YEAR, YEAR_END, full_build, two_run_refresh
+from shopmarts.plans.builds import MID_YEAR, YEAR_END, full_build, repair_orders, two_run_refresh
 from shopmarts.plans.jobs import session
 from shopmarts.plans.layouts import LAYOUTS
 from shopmarts.plans.marts import Marts
@@ -31,8 +31,10 @@ class IncrementalChain:
     built at ``first`` from the rows that had arrived, then refreshed at
     ``second`` from all rows."""
 
-    def __init__(self, spark: SparkSession, landing: Landing, root: str, first: dt.date = MID_YEAR, second: dt.date = YEAR_END):
-        self.spark, self.landing, self.root = spark, landing, root
+    def __init__(
+        self, spark: SparkSession, landing: Landing, root: str, first: dt.date = MID_YEAR, second: dt.date = YEAR_END, carry_history: bool = False
+    ):
+        self.spark, self.landing, self.root, self.carry_history = spark, landing, root, carry_history
         self.s1, self.s2 = Settings.for_day(first), Settings.for_day(second)
         self.stg = TableStore(spark, f"{root}/stg_orders", "order_date")
         self.fct = TableStore(spark, f"{root}/fct_orders", "order_date")
@@ -53,14 +55,14 @@ class IncrementalChain:
 
     def fct_run2(self) -> None:
         m = self.run2
-        updates = incremental.fct_orders_updates(m.stg_orders, m.stg_order_items, m.stg_products, m.dim_customers, self.fct.read())
+        updates = incremental.fct_orders_updates(m.stg_orders, m.stg_order_items, m.stg_products, m.dim_customers, self.fct.read(), self.carry_history)
         self.fct.merge(updates, "order_id", LAYOUTS["fct_orders"][1], run_id="run2")
 
     def daily_run1(self) -> None:
         self.daily.replace(incremental.daily_sales_updates(self.fct.read(), None, self.s1), run_id="run1")
 
     def daily_run2(self) -> None:
-        updates = incremental.daily_sales_updates(self.fct.read(), self.daily.read(), self.s2)
+        updates = incremental.daily_sales_updates(self.fct.read(), self.daily.read(), self.s2, self.carry_history)
         self.daily.merge(updates, "date", run_id="run2")
 
 
@@ -80,8 +82,8 @@ def fct_orders_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return chain.fct.read()
 
 
-def daily_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    chain = IncrementalChain(spark, _landing(spark, source_dir), new_run_dir(spark, "daily_sales_incremental"))
+def _daily_chain(spark: SparkSession, source_dir: str, job: str, carry_history: bool) -> DataFrame:
+    chain = IncrementalChain(spark, _landing(spark, source_dir), new_run_dir(spark, job), carry_history=carry_history)
     chain.stg_run1()
     chain.fct_run1()
     chain.daily_run1()
@@ -91,6 +93,15 @@ def daily_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return chain.daily.read()
 
 
+def daily_sales_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _daily_chain(spark, source_dir, "daily_sales_incremental", carry_history=False)
+
+
+def daily_sales_carry_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two-run daily summary whose refresh continues order numbers, averages and lags from the stored rows."""
+    return _daily_chain(spark, source_dir, "daily_sales_carry_history", carry_history=True)
+
+
 def watermark_skipped_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows the strict watermark of the year-end order refresh leaves out."""
     landing = _landing(spark, source_dir)
@@ -140,13 +151,22 @@ def month_starts(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
-def segment_history_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Replay the snapshot at every month end of 2022 to 2024 (36 runs)."""
+def segment_history_monthly(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replay the snapshot at every month end of 2022 to 2024 (36 runs).
+
+    Called again with the same ``root``, it goes on after the last completed run.
+    """
     runs = [(d, False) for d in month_starts(dt.date(2022, 2, 1), dt.date(2025, 1, 1))]
-    store = snapshot_runs(spark, _landing(spark, source_dir), runs, new_run_dir(spark, "segment_history_monthly"))
+    store = snapshot_runs(spark, _landing(spark, source_dir), runs, root or new_run_dir(spark, "segment_history_monthly"))
     return store.read().select(*history.SNAPSHOT_COLUMNS)
 
 
+def orders_with_segment_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order with its buyer's segment on the order date, from the monthly history, and today's."""
+    versions = segment_history_monthly(spark, source_dir)
+    return history.segment_at_order(Marts(spark, _landing(spark, source_dir), Settings()).fct_orders, versions)
+
+
 def segment_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = _landing(spark, source_dir)
     s1, s2 = Settings.for_day(MID_YEAR), Settings.for_day(YEAR_END)
@@ -169,6 +189,36 @@ def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     return two_run_refresh(spark, _landing(spark, source_dir), new_run_dir(spark, "refresh_restart"), stop_after="stg_orders")
 
 
+def full_refresh_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh incrementally, then rebuild the order tables in full and compare each day's figures."""
+    landing, root = _landing(spark, source_dir), new_run_dir(spark, "full_refresh_repair")
+    two_run_refresh(spark, landing, root)
+    return repair_orders(spark, landing, Settings(), root)
+
+
+# -- customers ----------------------------------------------------------------
+def merge_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lifetime figures per person, with the stored table that maps each account to its person."""
+    m = Marts(spark, _landing(spark, source_dir), Settings())
+    store = TableStore(spark, f"{new_run_dir(spark, 'merge_duplicate_customers')}/account_persons")
+    store.replace(persons.account_persons(m.stg_customers), ("customer_id",))
+    return persons.merged_customers(store.read(), m.stg_orders)
+
+
+def predict_repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score the buyers of mid-2024 on buying again by year end, beside what they did.
+
+    The model learns from the two half-years before, as known on the scoring day.
+    """
+    landing, then = _landing(spark, source_dir), Settings.for_day(MID_YEAR)
+    known = Marts(spark, landing.arrived_before(then.run_ts), then)
+    periods = [(dt.date(2023, 7, 1), dt.date(2024, 1, 1)), (dt.date(2024, 1, 1), MID_YEAR)]
+    model = repeat_buyers.learn(known.stg_orders, periods)
+    buyers = known.int_customer_order_history.select("customer_id")
+    scores = repeat_buyers.scored(buyers, repeat_buyers.buyer_features(known.stg_orders, MID_YEAR), model)
+    return repeat_buyers.bought_between(scores, Marts(spark, landing, Settings()).stg_orders, MID_YEAR, YEAR_END)
+
+
 # -- partitioned and clustered stores -----------------------------------------
 def with_order_partition(stg_orders: DataFrame) -> DataFrame:
     return stg_orders.withColumn("order_partition", first_of_month(F.col("order_date")))
