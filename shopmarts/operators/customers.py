@@ -148,21 +148,6 @@ def dim_customers(stg_customers: DataFrame, history: DataFrame, settings: Settin
     )
 
 
-def revenue_quartiles(df: DataFrame, keys, value: str, accuracy: int = 10000) -> DataFrame:
-    """Approximate 25th, 50th and 75th percentiles of ``value`` per group.
-
-    ``percentile_approx`` keeps a bounded sketch per group and merges
-    sketches map-side, so a large group costs memory bounded by ``accuracy``.
-    """
-    q = F.percentile_approx(value, [0.25, 0.5, 0.75], accuracy)
-    return df.groupBy(*keys).agg(q.alias("_q")).select(
-        *keys,
-        F.col("_q")[0].alias(f"{value}_p25"),
-        F.col("_q")[1].alias(f"{value}_p50"),
-        F.col("_q")[2].alias(f"{value}_p75"),
-    )
-
-
 def exact_quantiles(df: DataFrame, key: str, value: str, quantiles=(0.25, 0.5, 0.75), id_col: str = "customer_id") -> DataFrame:
     """Exact discrete quantiles per group: the smallest value ``v`` such that at
     least ``q * n`` of the group's ``n`` values are ``<= v``.

@@ -27,11 +27,6 @@ def rows_after_watermark(source: DataFrame, source_col: str, mark: Column) -> Da
     return source.where(mark.isNull() | (F.col(source_col) > mark))
 
 
-def upsert(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
-    """Stored rows whose key is not updated, plus all updates."""
-    return target.join(updates.select(key), key, "left_anti").unionByName(updates.select(*target.columns))
-
-
 def stg_orders_updates(raw_orders: DataFrame, stored: DataFrame | None, settings: Settings = Settings()) -> DataFrame:
     """Cleaned orders of a refresh: raw rows dated after the stored maximum,
     latest version per order among them.  NULL dates never pass once a

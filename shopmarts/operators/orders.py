@@ -122,16 +122,6 @@ def daily_sales_metrics(fct: DataFrame) -> DataFrame:
     ).select(*DAILY_METRIC_COLUMNS)
 
 
-def new_vs_returning(fct: DataFrame) -> DataFrame:
-    """Per day, distinct delivered buyers on their first order and on a later
-    one (a buyer can be both on one day)."""
-    d = fct.where((F.col("order_status") == "delivered") & F.col("customer_id").isNotNull())
-    per_buyer = d.groupBy(F.col("order_date").alias("date"), "customer_id").agg(
-        F.max(F.col("customer_order_sequence") == 1).alias("_new"), F.max(F.col("customer_order_sequence") > 1).alias("_returning")
-    )
-    return per_buyer.groupBy("date").agg(F.count_if("_new").alias("new_customers"), F.count_if("_returning").alias("returning_customers"))
-
-
 def moving_averages(daily: DataFrame, cols=("total_revenue", "total_orders"), rows: int = 7, names=("revenue_7day_avg", "orders_7day_avg")) -> DataFrame:
     """Mean over this and up to ``rows - 1`` earlier rows by date."""
     trailing = Window.orderBy("date").rowsBetween(-(rows - 1), 0)

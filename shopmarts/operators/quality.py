@@ -42,13 +42,6 @@ def check_between(df: DataFrame, col: str, low, high) -> DataFrame:
     return df.where(F.col(col).isNotNull() & ~F.col(col).between(low, high))
 
 
-def check_column_type(df: DataFrame, col: str, dtype: T.DataType) -> DataFrame:
-    """One row naming the column when its type is not ``dtype``, else empty."""
-    actual = df.schema[col].dataType
-    rows = [] if actual == dtype else [(col, dtype.simpleString(), actual.simpleString())]
-    return df.sparkSession.createDataFrame(rows, "column_name string, expected_type string, actual_type string")
-
-
 def check_revenue_positive(fct: DataFrame) -> DataFrame:
     """Orders whose amount is zero or negative; NULL passes."""
     return fct.where(F.col("total_amount") <= 0).select("order_id", "total_amount")

@@ -47,6 +47,10 @@ class Warehouse:
     def has(self, name: str) -> bool:
         return self.table(name).exists()
 
+    def test_results(self, name: str) -> TableStore:
+        """Results of ``source_tests`` or ``mart_tests`` of the last run."""
+        return TableStore(self.spark, f"{self.root}/_tests/{name}")
+
     def row_counts(self, names=BUILD_TABLES) -> DataFrame:
         """One row per stored table with its row count, computed in one Spark job."""
         frames = [self.table(n).read().agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names]
@@ -101,10 +105,6 @@ class _Run:
         return self._after(SNAPSHOT)
 
 
-def _tests_store(wh: Warehouse, name: str) -> TableStore:
-    return TableStore(wh.spark, f"{wh.root}/_tests/{name}")
-
-
 def _build_marts(run: _Run, m: Marts, stg_orders_step, fct_step, daily_step) -> None:
     """Store the models in dependency order; each reads the stored models before it."""
     m.use(
@@ -133,7 +133,7 @@ def full_build(spark: SparkSession, landing: Landing, settings: Settings, root:
     """
     wh = Warehouse(spark, root)
     run = _Run(wh, run_id or f"full@{settings.run_ts.isoformat()}", stop_after)
-    _tests_store(wh, "source_tests").replace(
+    wh.test_results("source_tests").replace(
         quality.source_tests(landing.customers, landing.orders, landing.lines, landing.products), run_id=run.run_id
     )
     m = Marts(spark, landing, settings)
@@ -203,7 +203,7 @@ def _store_mart_tests(wh: Warehouse, run_id: str) -> None:
         wh.read("fct_orders"),
         wh.read("dim_customers"),
     )
-    _tests_store(wh, "mart_tests").replace(results, run_id=run_id)
+    wh.test_results("mart_tests").replace(results, run_id=run_id)
 
 
 MID_YEAR = dt.date(2024, 7, 1)

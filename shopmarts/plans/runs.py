@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopmarts.functions import first_of_month
 from shopmarts.operators import history, incremental, persons, repeat_buyers, staging
 from shopmarts.operators.staging import STG_ORDER_COLUMNS
-from shopmarts.plans.builds import MID_YEAR, YEAR_END, full_build, repair_orders, two_run_refresh
+from shopmarts.plans.builds import MID_YEAR, YEAR_END, Warehouse, full_build, repair_orders, two_run_refresh
 from shopmarts.plans.jobs import session
 from shopmarts.plans.layouts import LAYOUTS
 from shopmarts.plans.marts import Marts
@@ -260,8 +260,7 @@ def write_customers_clustered(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def mart_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The mart tests over a full build of the marts, evaluated lazily."""
-    from shopmarts.operators.quality import mart_tests as run_tests
-
-    m = Marts(spark, _landing(spark, source_dir), Settings())
-    return run_tests(m.customer_segments, m.product_performance, m.cohort_analysis, m.daily_sales_summary, m.fct_orders, m.dim_customers)
+    """Build the marts in full and return the results of the tests stored with them."""
+    root = new_run_dir(spark, "mart_tests")
+    full_build(spark, _landing(spark, source_dir), Settings(), root)
+    return Warehouse(spark, root).test_results("mart_tests").read()

@@ -8,7 +8,7 @@ a run is reproducible because its "today" is a parameter.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 UTC = dt.timezone.utc
 
@@ -78,6 +78,3 @@ class Settings:
     def for_day(day: dt.date) -> "Settings":
         """Settings of a run made at midnight UTC of ``day``."""
         return Settings(as_of=day, run_ts=_utc_midnight(day))
-
-    def with_(self, **changes) -> "Settings":
-        return replace(self, **changes)

@@ -299,10 +299,3 @@ def _partition_text(value) -> str:
     if isinstance(value, bool):
         return "true" if value else "false"
     return str(value)
-
-
-def store_table(spark: SparkSession, root: str, df: DataFrame, partition_by: str | None = None, sort_cols: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``root`` with ``df`` and return the stored table."""
-    store = TableStore(spark, root, partition_by)
-    store.replace(df, sort_cols)
-    return store.read()

@@ -69,7 +69,3 @@ def reference_sql(name: str) -> str:
     """Complete DuckDB statement for model ``name``."""
     body = _read(name).strip().rstrip(";")
     return f"WITH {_read('base').strip().rstrip(',')}\n{body}"
-
-
-def all_reference_sql() -> dict[str, str]:
-    return {n: reference_sql(n) for n in NAMES}

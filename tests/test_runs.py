@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from shopmarts.plans import runs
+from shopmarts.sources.store import TableStore
 from tests import brute
 from tests.conftest import data_dir
 
@@ -44,3 +45,19 @@ def test_snapshot_has_one_open_version_per_customer(spark):
     assert per_key.where("open != 1").count() == 0
     closed = hist.where(F.col("valid_to").isNotNull())
     assert closed.where(F.col("valid_to") <= F.col("valid_from")).count() == 0
+
+
+def test_month_store_opens_only_the_months_asked_for(spark, tmp_path):
+    dates = [dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
+    orders = spark.createDataFrame(list(enumerate(dates)), "order_id long, order_date date")
+    store = TableStore(spark, str(tmp_path), "order_partition")
+    store.replace(runs.with_order_partition(orders), ("order_date",))
+    found = runs.read_orders_between(store, dt.date(2024, 2, 1), dt.date(2024, 2, 10))
+    assert [r.order_id for r in found.collect()] == [1]
+    assert found.inputFiles() and all("order_partition=2024-02-01" in f for f in found.inputFiles())
+
+
+def test_mart_tests_come_from_a_stored_build(spark):
+    results = runs.mart_tests(spark, data_dir("sf0.001"))
+    assert results.count() == 14
+    assert all("_tests/mart_tests" in f for f in results.inputFiles())
