@@ -1,11 +1,12 @@
-"""Passages that repeat across documents, found with a sparse suffix array over words.
+"""Passages that repeat across documents, found from a sparse set of suffixes over words.
 
 Only suffixes that begin at minimisers are kept: the word run with the least
 hash among WINDOW neighbours.  The choice depends on the words alone, so two
-copies of a passage keep the same suffixes.  Suffixes are sorted by their first
-words, then by document and place; each is compared with the one before it,
-and the match is extended to both sides.  A match counts against the later
-document, so the first copy of every passage stays.
+copies of a passage keep the same suffixes.  Every window of as many words as a
+passage must have holds the first words of one kept suffix, so only windows
+around suffixes whose first words occur again are compared, each with all
+earlier ones.  A match counts against the later document, so the first copy of
+every passage stays.
 """
 
 from __future__ import annotations
@@ -19,19 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shopmarts.llm.storage import stored
-from shopmarts.llm.text import Words, slices, texts, windows, words
+from shopmarts.llm.text import Words, mix, slices, texts, windows, words
 
 #: Neighbours among which one suffix is kept, and words whose hash decides.
 WINDOW, GRAM = 25, 5
-#: Suffixes with the same first words that are sorted together; see repeated_passages.
-RUN = 2000
 
 
 def minimisers(w: Words) -> np.ndarray:
-    """Words that begin the run of GRAM words with the least hash among WINDOW neighbours in one text."""
+    """For each word, where the run of GRAM words with the least hash begins, among the WINDOW runs from that word on.
+
+    Holds for words whose WINDOW runs all lie in one text.
+    """
     gram, at = windows(w, GRAM)
-    if not len(gram):
-        return at
     places = max(1, int(len(w.hash)).bit_length())
     least = np.full(len(w.hash), np.iinfo(np.uint64).max)
     least[at] = (gram >> np.uint64(places) << np.uint64(places)) | at.astype(np.uint64)
@@ -40,106 +40,93 @@ def minimisers(w: Words) -> np.ndarray:
         least = np.minimum(least[: len(least) - width], least[width:])
         width *= 2
     rest = WINDOW - width
-    least = np.minimum(least[: len(least) - rest], least[rest:]) if len(least) > rest else least[:0]
-    start = np.arange(len(least))
-    doc = w.doc
-    inside = start + WINDOW + GRAM - 2 < len(doc)
-    inside[inside] = doc[start[inside]] == doc[start[inside] + WINDOW + GRAM - 2]
-    return np.unique((least[inside] & np.uint64((1 << places) - 1)).astype(np.int64))
+    least = np.minimum(least[: len(least) - rest], least[rest:])
+    return (least & np.uint64((1 << places) - 1)).astype(np.int64)
 
 
-def suffix_keys(w: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Kept suffixes of at least ``length`` words, as word indices, and a hash of their first ``length`` words."""
-    key, at = windows(w, length)
-    chosen = np.intersect1d(minimisers(w), at, assume_unique=True)
-    return chosen, key[np.searchsorted(at, chosen)].view(np.int64)
+def blocks(w: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Neighbouring windows of ``min_words`` words that hold the same kept suffix.
+
+    Returns the first word of each block, its number of windows, a hash of the
+    suffix's first words, which all its windows hold, and a hash of all its words.
+    """
+    window, at = windows(w, min_words)
+    if not len(at):
+        return at, at, window, window
+    suffix = minimisers(w)[at]
+    first = np.flatnonzero(np.concatenate([[True], suffix[1:] != suffix[:-1]]))
+    last = np.append(first[1:], len(at)) - 1
+    n = last - first + 1
+    key, where = windows(w, min_words - WINDOW + 1)
+    content = mix(window[first] + mix(window[last] + n.astype(np.uint64)))
+    return at[first], n, key[np.searchsorted(where, suffix[first])], content
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
 
 
+def _repeated_keys(rows: DataFrame, name: str) -> DataFrame:
+    return stored(rows.groupBy("key").count().filter("count > 1").select("key"), name)
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """Passages of at least ``min_words`` words that occur earlier, in another document or the same.
 
     Returns ``doc_id``, ``row_key`` (a hash of id and text), ``start`` (words
     before the passage), ``n_words``, and ``match_id``, a document that holds
-    it earlier; documents are in order of id.  Every passage of ``min_words``
-    words that occurs twice is found.  What is reported consists of runs of at
-    least ``min_words - WINDOW + 1`` words that occur earlier, overlapping or
-    end to end.
+    its first ``min_words`` words earlier; documents are in order of id.  A word
+    is reported if and only if it lies in a run of ``min_words`` words that
+    occurs earlier; such runs are joined where they overlap or touch.
 
     Words are compared as written, white space doesn't count.  Null, empty and
     short texts have no passages; rows with equal id and text are one document;
     null ids come first; an empty table gives no rows.
     """
-    length, reach = min_words - WINDOW + 1, WINDOW - 1
     keyed = _keyed(docs)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 w = words(texts(part.column("text")))
-                chosen, key = suffix_keys(w, length)
-                doc = w.doc[chosen]
-                columns = [part.column("doc_id").take(pa.array(doc)), part.column("row_key").take(pa.array(doc)), pa.array((chosen - w.first[doc]).astype(np.int32)), pa.array(key)]
-                yield pa.record_batch(columns, names=["doc_id", "row_key", "at", "key"])
-
-    kept = stored(keyed.mapInArrow(keep, "doc_id long, row_key long, at int, key long"), "suffixes")
-    # First words that begin several suffixes.  A very frequent run is cut into parts, each with the first of all suffixes.
-    suffix = F.struct("doc_id", "row_key", "at")
-    runs = kept.groupBy("key").agg(F.min(suffix).alias("first"), F.max(suffix).alias("last"), F.ceil(F.count("*") / RUN).alias("parts"))
-    runs = stored(runs.filter("first != last").select("key", "first", "parts"), "repeated_suffixes")
-    shared = kept.join(runs, "key").withColumn("is_first", F.col("first") == suffix)
-    places = shared.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("at", "parts", "is_first"))).alias("places"))
-
-    def context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each shared suffix with the words around its first ``length``."""
+                at, n, key, content = blocks(w, min_words)
+                doc = w.doc[at]
+                ids = [part.column(c).take(pa.array(doc)) for c in ("doc_id", "row_key")]
+                columns = [*ids, pa.array((at - w.first[doc]).astype(np.int32)), pa.array(n.astype(np.int32)), pa.array(key.view(np.int64)), pa.array(content.view(np.int64))]
+                yield pa.record_batch(columns, names=["doc_id", "row_key", "at", "n", "key", "content"])
+
+    place = F.struct("doc_id", "row_key", "at")
+    kept = stored(keyed.mapInArrow(keep, "doc_id long, row_key long, at int, n int, key long, content long"), "suffixes")
+    shared = stored(kept.join(_repeated_keys(kept, "repeated_suffixes"), "key"), "shared_suffixes")
+    # A block that occurs earlier as a whole repeats in all its windows.
+    firsts = stored(shared.groupBy("key", "content").agg(F.min(place).alias("first"), F.max("n").alias("n")), "first_blocks")
+    copies = shared.join(firsts.drop("n"), ["key", "content"]).filter(place != F.col("first"))
+    whole = copies.select("doc_id", "row_key", "at", (F.col("at") + F.col("n") + (min_words - 1)).alias("end"), "first")
+    # Of the others, those with the same suffix as another block may share single windows with it.
+    unlike = firsts.join(_repeated_keys(firsts, "unlike_blocks"), "key").select("first.row_key", "first.at", "n")
+    places = unlike.groupBy("row_key").agg(F.collect_set(F.struct("at", "n")).alias("places"))
+
+    def each_window(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 w = words(texts(part.column("text")))
+                window, where = windows(w, min_words)
                 listed = part.column("places")
                 doc = np.repeat(np.arange(part.num_rows), listed.value_lengths().to_numpy())
                 flat = listed.flatten()
-                at = flat.field("at").to_numpy() + w.first[doc]
-                key, where = windows(w, length)
-                word = np.concatenate([(w.hash >> np.uint64(32)).astype(np.uint32) | np.uint32(1), np.zeros(1, np.uint32)])
-                before = at[:, None] - 1 - np.arange(reach)
-                after = at[:, None] + length + np.arange(reach)
-                before[before < w.first[doc][:, None]] = len(w.hash)
-                after[after >= w.first[doc + 1][:, None]] = len(w.hash)
-                around = np.ascontiguousarray(word[np.concatenate([before, after], 1)])
-                around = pa.Array.from_buffers(pa.binary(8 * reach), len(at), [None, pa.py_buffer(around)]).cast(pa.binary())
-                columns = [part.column("doc_id").take(pa.array(doc)), part.column("row_key").take(pa.array(doc)), flat.field("at"), pa.array(key[np.searchsorted(where, at)].view(np.int64)), flat.field("parts"), flat.field("is_first"), around]
-                yield pa.record_batch(columns, names=["doc_id", "row_key", "at", "key", "parts", "is_first", "around"])
-
-    schema = "doc_id long, row_key long, at int, key long, parts long, is_first boolean, around binary"
-    sparse = keyed.join(places, "row_key").select("doc_id", "row_key", "text", "places").mapInArrow(context, schema)
-    own_part = F.array(F.pmod(F.xxhash64("row_key", "at"), "parts"))
-    every_part = F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)
-    sparse = sparse.withColumn("part", F.explode(F.when(F.col("is_first"), every_part).otherwise(own_part))).drop("parts", "is_first")
-    order = ["key", "part", "doc_id", "row_key", "at"]
-    ordered = sparse.repartition("key", "part").sortWithinPartitions(*order)
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each suffix against the one before it."""
-        last = None
-        for batch in batches:
-            rows = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
-            last = batch.slice(batch.num_rows - 1)
-            if len(rows) < 2:
-                continue
-            key, part, row_key, at = (rows[c].to_numpy() for c in ("key", "part", "row_key", "at"))
-            same = (key[1:] == key[:-1]) & (part[1:] == part[:-1]) & ((row_key[1:] != row_key[:-1]) | (at[1:] != at[:-1]))
-            i = np.flatnonzero(same) + 1
-            around = np.frombuffer(b"".join(rows["around"].to_pylist()), np.uint32).reshape(len(rows), 2, reach)
-            alike = (around[i] == around[i - 1]) & (around[i] != 0)
-            more = np.minimum.accumulate(alike, axis=2).sum(2)
-            start, end = at[i] - more[:, 0], at[i] + length + more[:, 1]
-            columns = [rows["doc_id"].take(pa.array(i)).combine_chunks(), pa.array(row_key[i]), pa.array(start, pa.int64()), pa.array(end, pa.int64()), rows["doc_id"].take(pa.array(i - 1)).combine_chunks()]
-            yield pa.record_batch([c.chunk(0) if isinstance(c, pa.ChunkedArray) else c for c in columns], names=["doc_id", "row_key", "start", "end", "match_id"])
-
-    matches = ordered.mapInArrow(compare, "doc_id long, row_key long, start long, end long, match_id long").distinct()
+                n = flat.field("n").to_numpy().astype(np.int64)
+                first = np.searchsorted(where, flat.field("at").to_numpy() + w.first[doc])
+                i = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                doc = np.repeat(doc, n)
+                ids = [part.column(c).take(pa.array(doc)) for c in ("doc_id", "row_key")]
+                yield pa.record_batch([*ids, pa.array((where[i] - w.first[doc]).astype(np.int32)), pa.array(window[i].view(np.int64))], names=["doc_id", "row_key", "at", "window"])
+
+    listed = keyed.join(places, "row_key").select("doc_id", "row_key", "text", "places")
+    single = stored(listed.mapInArrow(each_window, "doc_id long, row_key long, at int, window long"), "windows")
+    earliest = single.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last").drop("last")
+    later = single.join(stored(earliest, "repeated_windows"), "window").filter(place != F.col("first"))
+    found = whole.union(later.select("doc_id", "row_key", "at", F.col("at") + min_words, "first"))
+    matches = found.select("doc_id", "row_key", F.col("at").cast("long").alias("start"), F.col("end").cast("long").alias("end"), F.col("first.doc_id").alias("match_id")).distinct()
     # Join matches that touch.
     by_place = Window.partitionBy("row_key").orderBy("start", "end")
     reached = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
@@ -148,8 +135,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     joined = passage.groupBy("row_key", "passage").agg(
         F.first("doc_id").alias("doc_id"), F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("match_id", F.struct("start", "end", "match_id")).alias("match_id")
     )
-    found = joined.select("doc_id", "row_key", "start", (F.col("end") - F.col("start")).alias("n_words"), "match_id")
-    return found.filter(F.col("n_words") >= min_words)
+    return joined.select("doc_id", "row_key", "start", (F.col("end") - F.col("start")).alias("n_words"), "match_id")
 
 
 @F.arrow_udf(returnType=StringType())

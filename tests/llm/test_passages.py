@@ -31,9 +31,9 @@ def reported(rows):
 
 def check(spark, texts, ids=None):
     found = reported(passages.repeated_passages(documents(spark, texts, ids)).collect())
-    must, may = repeated_words(texts, 50), repeated_words(texts, 50 - passages.WINDOW + 1)
+    repeated = repeated_words(texts, 50)
     for i, doc_id in enumerate(ids or range(len(texts))):
-        assert must[i] <= found.get(doc_id, set()) <= may[i], doc_id
+        assert found.get(doc_id, set()) == repeated[i], doc_id
     return found
 
 
@@ -53,8 +53,7 @@ def test_planted_passages_of_any_place_and_length(spark):
     assert len(check(spark, texts)) > 20
 
 
-def test_frequent_passage_is_cut_into_parts(spark, monkeypatch):
-    monkeypatch.setattr(passages, "RUN", 5)
+def test_frequent_passage(spark):
     rng = random.Random(2)
     shared = made_up(rng, 60)
     texts = [" ".join(made_up(rng, 30) + shared + made_up(rng, 30)) for _ in range(40)]
@@ -62,6 +61,14 @@ def test_frequent_passage_is_cut_into_parts(spark, monkeypatch):
     assert found == {i: set(range(30, 90)) for i in range(1, 40)}
 
 
+def test_shorter_copy_between_true_copies(spark):
+    rng = random.Random(5)
+    shared = [made_up(rng, 50) for _ in range(10)]
+    middles = [*shared, *(s[1:49] for s in shared), *shared]
+    texts = [" ".join(made_up(rng, 30) + middle + made_up(rng, 30)) for middle in middles]
+    assert check(spark, texts) == {i: set(range(30, 80)) for i in range(20, 30)}
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     long = " ".join(made_up(rng, 30_000))
