@@ -69,6 +69,16 @@ def test_shorter_copy_between_true_copies(spark):
     assert check(spark, texts) == {i: set(range(30, 80)) for i in range(20, 30)}
 
 
+def test_short_repeats_that_touch_stay(spark):
+    rng = random.Random(6)
+    pairs = [(made_up(rng, n), made_up(rng, n)) for n in (30, 40, 49) for _ in range(5)]
+    parts = [part for one, other in pairs for part in (one, other, one + other)]
+    texts = [" ".join(made_up(rng, 40) + part + made_up(rng, 40)) for part in parts]
+    docs = documents(spark, texts)
+    assert check(spark, texts) == {}
+    assert {r.text for r in passages.cut_passages(docs, passages.repeated_passages(docs)).collect()} == set(texts)
+
+
 def test_odd_rows(spark):
     rng = random.Random(3)
     long = " ".join(made_up(rng, 30_000))
