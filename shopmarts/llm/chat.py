@@ -1,9 +1,10 @@
 """Turn conversations of any known layout into training text with a loss mask.
 
 A table's nested field paths are hashed to a fingerprint, which selects the
-mapping for its layout.  Every mapping yields the same canonical rows, one per
-turn; these are rendered with turn markers, and what the assistant says is
-marked as the part that a model learns.  Everything runs as DataFrame functions.
+mapping for its layout; in a table that unites several layouts, each row is read
+by the one whose fields it fills.  Every mapping yields the same canonical rows,
+one per turn; these are rendered with turn markers, and what the assistant says
+is marked as the part that a model learns.  Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def _said(*turns: tuple[str, Column]) -> Column:
 
 def _listed(column: str, role: str, text: str) -> Column:
     known = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
-    return F.transform(column, lambda m: F.struct(F.coalesce(F.try_element_at(known, F.lower(F.coalesce(m[role], F.lit("")))), m[role]).alias("role"), m[text].alias("text")))
+    return F.transform(column, lambda m: F.struct(F.coalesce(F.try_element_at(known, F.lower(F.coalesce(m[role], F.lit("")))), m[role]).alias("role"), m[text].cast("string").alias("text")))
 
 
 def _instructed() -> Column:
@@ -62,26 +63,41 @@ LAYOUTS: dict[tuple[str, ...], Callable[[], Column] | None] = {
 _BY_FINGERPRINT = {fingerprint(paths): paths for paths in LAYOUTS}
 
 
+def _turns(paths: tuple[str, ...]) -> Column:
+    """What a row holds in one layout: array of turn, role and text."""
+    if LAYOUTS[paths] is None:
+        return F.array(F.struct(F.col("turn").cast("long").alias("turn"), F.col("role"), F.col("text").cast("string").alias("text")))
+    return F.transform(LAYOUTS[paths](), lambda said, at: F.struct(at.cast("long").alias("turn"), said["role"].alias("role"), said["text"].alias("text")))
+
+
+def _filled(paths: tuple[str, ...]) -> Column:
+    """How many fields of a layout are neither null nor empty in a row."""
+    there = (F.size(p.split("[]")[0]) > 0 if "[]" in p else F.length(F.col(p).cast("string")) > 0 for p in paths)
+    return sum((F.coalesce(t, F.lit(False)).cast("int") for t in there), F.lit(0))
+
+
 def canonical_turns(chats: DataFrame, conv_id: str = "conv_id") -> DataFrame:
     """One row per turn: ``conv_id``, ``turn``, ``role``, ``text``.
 
     Columns that no layout uses don't count.  If the rest matches no
-    fingerprint, as where a table has fields of two layouts, the layout with
-    most fields among those present is taken, the first of them on a tie.
+    fingerprint, as where a table has fields of two layouts, each row is read
+    by the layout of which it fills most fields; on a tie by the one with most
+    fields in all, then by the first.
     """
     used = {p for paths in LAYOUTS for p in paths}
     present = [p for p in field_paths(chats.schema) if p in used]
-    paths = _BY_FINGERPRINT.get(fingerprint(present))
-    if paths is None:
-        fitting = [p for p in LAYOUTS if set(p) <= set(present)]
-        if not fitting:
-            raise ValueError(f"no known chat layout among the fields {field_paths(chats.schema)}")
-        paths = max(fitting, key=len)
+    known = _BY_FINGERPRINT.get(fingerprint(present))
+    fitting = [known] if known else sorted((p for p in LAYOUTS if set(p) <= set(present)), key=len, reverse=True)
+    if not fitting:
+        raise ValueError(f"no known chat layout among the fields {field_paths(chats.schema)}")
     key = F.col(conv_id).alias("conv_id")
-    if LAYOUTS[paths] is None:
-        return chats.select(key, "turn", "role", "text")
-    turns = chats.select(key, F.posexplode(LAYOUTS[paths]()).alias("turn", "said"))
-    return turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "said.role", "said.text")
+    if len(fitting) == 1:
+        return chats.select(key, "turn", "role", "text") if LAYOUTS[fitting[0]] is None else chats.select(key, F.inline(_turns(fitting[0])))
+    most = F.greatest(*map(_filled, fitting))
+    turns = F.when(_filled(fitting[0]) == most, _turns(fitting[0]))
+    for paths in fitting[1:]:
+        turns = turns.when(_filled(paths) == most, _turns(paths))
+    return chats.select(key, F.inline(turns))
 
 
 def escape(text: Column) -> Column:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import functools
 import hashlib
 
 import pytest
@@ -53,6 +54,19 @@ def test_layouts_give_the_same_text(spark):
         spark.createDataFrame([(1, asked, told)], "conv_id long, instruction string, output string"),
     ]
     assert len({(r.text, str(r.loss)) for t in tables for r in chat.format_chats(t).collect()}) == 1
+    numbered = [t.withColumn("conv_id", F.lit(i)) for i, t in enumerate(tables)]
+    united = functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), numbered)
+    rows = chat.format_chats(united).collect()
+    assert sorted(r.conv_id for r in rows) == list(range(len(tables)))
+    assert len({(r.text, str(r.loss)) for r in rows}) == 1
+
+
+def test_rows_of_two_layouts(spark):
+    # Made-up chats; an empty list stands for a missing one.
+    rows = [(1, [("user", "a"), ("assistant", "b")], None, None), (2, None, "c", "d"), (3, [], "e", None)]
+    table = spark.createDataFrame(rows, "conv_id long, messages array<struct<role:string,content:string>>, prompt string, response string")
+    turns = {tuple(r) for r in chat.canonical_turns(table).collect()}
+    assert turns == {(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "c"), (2, 1, "assistant", "d"), (3, 0, "user", "e"), (3, 1, "assistant", None)}
 
 
 def test_unknown_layout_and_empty_table(spark):
