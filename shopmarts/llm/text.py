@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 SLICE_ROWS = 1 << 16
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -86,10 +86,11 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(text: Texts) -> Words:
+def words(text: Texts, between: np.ndarray = SPACE) -> Words:
+    """Longest runs of bytes that are not ``between`` words, within one text each."""
     edge = np.zeros(len(text.data) + 1, bool)
     edge[text.offsets] = True
-    inside = np.concatenate([[False], ~SPACE[text.data], [False]])
+    inside = np.concatenate([[False], ~between[text.data], [False]])
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     start = start[start < len(text.data)]
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
