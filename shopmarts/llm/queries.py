@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.llm import chat, metric_tree, mixing, near_dedup, packing, passages, quality, token_files, url_filter, warc
+from shopmarts.llm import chat, lexical, metric_tree, mixing, near_dedup, packing, passages, phrases, quality, token_counts, token_files, url_filter, warc
 from shopmarts.llm.storage import stored
 from shopmarts.llm.tokens import tokenizer_path
 
@@ -96,3 +96,19 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that an earlier document, or the same one, holds already."""
     return passages.repeated_passages(_table(spark, folder, "documents")).drop("row_key")
+
+
+def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size in bytes and tokens of every document, and whether it exceeds a context of 1024 tokens."""
+    counted = token_counts.with_token_counts(_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_path("byte_bpe_50k.json"), limit=1024)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def rank_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, to find benchmark text in the corpus."""
+    return lexical.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=10)
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases whose words occur together most, beyond what their parts explain."""
+    return phrases.collocations(_table(spark, folder, "documents"), top=2000)

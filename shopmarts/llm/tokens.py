@@ -17,7 +17,7 @@ _PIECE = re.compile(f"[{_WHITE}]*[{_LETTER}]+(?=[.,!?;:])|[{_WHITE}]*[^{_WHITE}]
 #: Characters that some pattern libraries count as white space and others don't.
 _DOUBTFUL = re.compile(r"[\x1c-\x1f\u180e\u200b\ufeff]")
 #: Distinct pieces kept in memory; about 150 bytes each.
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 300_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
