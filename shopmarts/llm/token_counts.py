@@ -28,10 +28,10 @@ from shopmarts.llm.text import Texts, slices, texts
 
 #: Bytes read in one go; a longer piece is cut into chunks.
 CHUNK = 64
-#: States kept before the tables are built anew; a state takes 1 KB.
-MAX_STATES = 1 << 16
+#: States kept before the tables are built anew; a state takes 1.5 KB.
+MAX_STATES = 1 << 15
 #: Continuations up to which two tokens before a place are compared by what they allow.
-MANY = 200
+MANY = 600
 LETTER, NUMBER, OTHER, SPACE = range(4)
 START = -1
 
@@ -76,20 +76,19 @@ class Transducer:
                 number[a + b] = len(self.parts)
                 self.parts.append((x, y))
                 self.made.append(rank)
-        # A trie of all tokens: node -> {byte: node}, and the token that ends at a node.
-        self.children: list[dict[int, int]] = [{}]
-        self.token = [START]
+        # A trie of all tokens: (node, byte) -> node, the token that ends at a node, and the tokens that go on from it.
+        self.child: dict[int, int] = {}
+        self.token, self.below = [START], [[]]
         for text, token in number.items():
             node = 0
             for byte in text:
-                if byte not in self.children[node]:
-                    self.children[node][byte] = len(self.children)
-                    self.children.append({})
+                if node and len(self.below[node]) <= MANY:
+                    self.below[node].append(token)
+                node = self.child.setdefault(node << 8 | byte, len(self.token))
+                if node == len(self.token):
                     self.token.append(START)
-                node = self.children[node][byte]
+                    self.below.append([])
             self.token[node] = token
-        self.apart: dict[tuple[int, int], bool] = {}
-        self.useful: dict[tuple[int, int], bool] = {}
         #: Ranks of the merges that a token may begin.
         self.begins: dict[int, list[int]] = {}
         for (x, _), rank in sorted(self.rank.items(), key=lambda item: item[1]):
@@ -111,37 +110,32 @@ class Transducer:
 
     def _before(self, before: int, node: int) -> int | None:
         """One token for all that allow the same tokens to go on from ``node``; None if none may."""
-        found = self.useful.get((before, node), self)
+        below = self.below[node]
+        if not below or before == START or len(below) > MANY:
+            return before if below else None
+        key = before << 32 | node
+        found = self.useful.get(key, self)
         if found is self:
-            allowed, below = [], list(self.children[node].values())
-            while below and len(allowed) < MANY:
-                at = below.pop()
-                if self.token[at] != START and (before == START or self._stay_apart(before, self.token[at])):
-                    allowed.append(self.token[at])
-                below.extend(self.children[at].values())
-            found = before if below else self.alike.setdefault((node, *allowed), before) if allowed else None
-            self.useful[before, node] = found
+            allowed = tuple(token for token in below if self._stay_apart(before, token))
+            found = self.useful[key] = self.allow.setdefault((node, allowed), before) if allowed else None
         return found
 
     def _stay_apart(self, a: int, b: int) -> bool:
         """Whether two tokens next to each other are left as they are: no merge across them comes before those that made them."""
-        known = self.apart.get((a, b))
-        if known is None:
-            known, never = True, len(self.rank)
-            x, x_until = a, never
-            while known and x != START:
-                y, y_until = b, never
-                while y != START:
-                    rank = self.rank.get((x, y), never)
-                    if rank < x_until and rank <= y_until and rank < never:
-                        known = False
-                        break
-                    y, y_until = (self.parts[y][0], self.made[y]) if self.parts[y] else (START, 0)
-                x, x_until = (self.parts[x][1], self.made[x]) if self.parts[x] else (START, 0)
-            self.apart[a, b] = known
-        return known
+        rank, never = self.rank, len(self.rank)
+        x, x_until = a, never
+        while x != START:
+            y, y_until = b, never
+            while y != START:
+                if (merge := rank.get((x, y), never)) < x_until and merge <= y_until:
+                    return False
+                y, y_until = (self.parts[y][0], self.made[y]) if self.parts[y] else (START, 0)
+            x, x_until = (self.parts[x][1], self.made[x]) if self.parts[x] else (START, 0)
+        return True
 
     def _clear(self) -> None:
+        self.useful: dict[int, int | None] = {}
+        self.allow: dict[tuple, int] = {}
         self.states: dict[tuple, int] = {((0, START, 0),): 0}
         self.open: list[tuple] = [((0, START, 0),)]
         self.step = np.full((1024, 256), -1, np.int32)
@@ -156,13 +150,13 @@ class Transducer:
         """
         going, last, more = [], START, 0
         for node, before, less in self.open[state]:
-            node = self.children[node].get(byte)
+            node = self.child.get(node << 8 | byte)
             if node is None:
                 continue
             token = self.token[node]
             if token != START and (before == START or self._stay_apart(before, token)):
                 last, more = self._like(token), less + 1
-            if self.children[node] and (before := self._before(before, node)) is not None:
+            if (before := self._before(before, node)) is not None:
                 going.append((node, before, less))
         key = (*((node, before, less - more) for node, before, less in going), (0, last, 0))
         to = self.states.get(key)
