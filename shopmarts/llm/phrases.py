@@ -100,7 +100,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
                 word = pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(w.data[at]))
                 yield pa.record_batch([part.column("lang").take(pa.array(w.doc[first])), word, pa.array(w.key[first].view(np.int64)), pa.array(n)], names=["lang", "word", "key", "n"])
 
-    return docs.mapInArrow(count, "lang string, word string, key long, n long").groupBy("key").agg(F.first("lang").alias("lang"), F.first("word").alias("word"), F.sum("n").alias("n"))
+    return docs.mapInArrow(count, "lang string, word string, key long, n long").groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
 
 def _rare_table(counted: DataFrame, least: int) -> np.ndarray:
@@ -174,13 +174,15 @@ def phrase_counts(docs: DataFrame, counted: DataFrame, least: int) -> DataFrame:
             *node, a = _distinct([c[deep] for c in columns[:depth]], n[deep])
             rows.append([*node, *[np.zeros(len(a), np.uint64)] * (DEPTH - depth), a])
         columns = [np.concatenate(c) for c in zip(*rows)]
-        # A node whose leaves lie in several groups is added up afterwards.
-        whole = columns[-1] >= (1 if heavy else least)
-        return pa.table([pa.array(c[whole].view(np.int64)) for c in columns], names=[*NAMES, "a"])
+        kept = columns[-1] >= least
+        # The leaves of these nodes lie in several groups; they are added up afterwards.
+        for depth in range(2, len(heavy) + 1):
+            kept |= (columns[depth] == END) & np.isin(prefix(columns, depth), heavy[depth - 1])
+        return pa.table([pa.array(c[kept].view(np.int64)) for c in columns], names=[*NAMES, "a"])
 
     placed = docs.mapInArrow(place, ", ".join(f"{c} long" for c in ("group", *NAMES, "n")))
     nodes = placed.groupBy("group").applyInArrow(subtree, ", ".join(f"{c} long" for c in (*NAMES, "a")))
-    return nodes.groupBy(*NAMES).agg(F.sum("a").alias("a")).filter(F.col("a") >= least) if heavy else nodes
+    return nodes.groupBy(*NAMES).agg(F.sum("a").alias("a")).filter(F.col("a") >= least) if len(heavy) > 1 else nodes
 
 
 NAMES = tuple(f"w{i + 1}" for i in range(DEPTH))
