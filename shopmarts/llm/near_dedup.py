@@ -274,14 +274,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
         both = pairs.join(text.toDF("a", "x"), "a").join(text.toDF("b", "y"), "b")
         return stored(both.filter(are_similar(F.col("x"), F.col("y"), percent)).select("a", "b"), "confirmed_links")
 
-    links, roots, total, turn = None, None, 0, 0
+    roots, total, turn = None, 0, 0
 
     def linked(found: DataFrame) -> int:
-        nonlocal links, roots, total
+        """Join the groups that new links connect; links within a group are settled already."""
+        nonlocal roots, total
         n = found.count()
-        if n:
-            links = found if links is None else links.union(found)
-            roots, total = components(links), total + n
+        if n and roots is None:
+            roots = components(found)
+        elif n:
+            ends = _with_roots(_with_roots(found.withColumnRenamed("a", "node"), roots).select(F.col("root").alias("a"), F.col("b").alias("node")), roots)
+            joined = components(ends.select("a", F.col("root").alias("b")))
+            moved = roots.join(joined.toDF("root", "new_root"), "root", "left").select("node", F.coalesce("new_root", "root").alias("root"))
+            roots = stored(moved.union(joined), "group_roots")
+        total += n
         return n
 
     while True:
