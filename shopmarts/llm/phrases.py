@@ -24,9 +24,9 @@ from shopmarts.llm.text import LOWER, Texts, mix, slices, span_hashes, texts, wo
 #: Words in the longest phrase.
 DEPTH = 3
 #: Suffixes that one task holds at a time.
-GROUP = 500_000
+GROUP = 250_000
 #: Words read before their suffixes are counted and passed on.
-BATCH_WORDS = 1_000_000
+BATCH_WORDS = 250_000
 #: Bits of the table that tells rare words apart from others; its size does not depend on the corpus.
 RARE_BITS = 24
 
@@ -61,7 +61,7 @@ def tokens(part: pa.RecordBatch) -> Tokens:
 
 
 def _counted(batches: Iterator[pa.RecordBatch], suffixes) -> Iterator[list[np.ndarray]]:
-    """Distinct rows of what ``suffixes`` makes of each slice, with their numbers, some million words at a time."""
+    """Distinct rows of what ``suffixes`` makes of each slice, with their numbers, some hundred thousand words at a time."""
     held, n = [], 0
     for batch in batches:
         for part in slices(batch, "text"):
@@ -151,7 +151,8 @@ def phrase_counts(docs: DataFrame, counted: DataFrame, least: int) -> DataFrame:
 
         def longer(batches: Iterator[pa.RecordBatch], heavy=tuple(heavy)) -> Iterator[pa.RecordBatch]:
             for *columns, n in _counted(batches, suffixes):
-                inside = np.isin(prefix(columns, len(heavy)), heavy[-1])
+                # A run of words is as rare as its rarest word, so only frequent words can go on.
+                inside = np.isin(prefix(columns, len(heavy)), heavy[-1]) & np.isin(columns[len(heavy)], heavy[0])
                 value, n = _distinct([prefix(columns, len(heavy) + 1)[inside]], n[inside])
                 yield pa.record_batch([pa.array(value.view(np.int64)), pa.array(n)], names=["prefix", "n"])
 
