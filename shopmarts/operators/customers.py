@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopmarts import settings as S
 from shopmarts.functions import rfm_score, round_half_away, segment_of
-from shopmarts.operators.ranking import ranked, sequence_within
+from shopmarts.operators.ranking import numbered
 from shopmarts.settings import Settings
 
 
@@ -25,7 +25,7 @@ def delivered_customer_orders(stg_orders: DataFrame, stg_customers: DataFrame) -
     known = stg_customers.select("customer_id", "acquisition_cohort")
     rows = delivered(stg_orders).select("customer_id", "order_id", "order_date", "total_amount", "order_month_year")
     joined = rows.join(known, "customer_id")
-    return sequence_within(joined, "customer_id", "order_date", "order_id", "order_number").select(
+    return numbered(joined, "customer_id", ("order_date", "order_id"), "order_number").select(
         "customer_id", "order_id", "order_date", "total_amount", "order_month_year", "acquisition_cohort", "order_number"
     )
 
@@ -152,13 +152,12 @@ def exact_quantiles(df: DataFrame, key: str, value: str, quantiles=(0.25, 0.5, 0
     """Exact discrete quantiles per group: the smallest value ``v`` such that at
     least ``q * n`` of the group's ``n`` values are ``<= v``.
 
-    Rows are numbered within their group by value with bucketed windows, so
-    no group is collected on one task; only the rows at the wanted positions
-    are kept.  The number of groups must be small.
+    Rows are numbered by value without collecting a group on one task; only
+    the rows at the wanted positions are kept.
     """
-    numbered = ranked(df.select(key, value, id_col), value, id_col, "_pos", group=key, total="_n")
+    places = numbered(df.select(key, value, id_col), key, (value, id_col), "_pos", total="_n")
     targets = F.array(*[F.greatest(F.lit(1), F.ceil(F.col("_n") * q)).cast("bigint") for q in quantiles])
-    picked = numbered.select(key, value, F.posexplode(targets).alias("_qi", "_want"), "_pos").where(F.col("_pos") == F.col("_want"))
+    picked = places.select(key, value, F.posexplode(targets).alias("_qi", "_want"), "_pos").where(F.col("_pos") == F.col("_want"))
     return picked.groupBy(key).pivot("_qi", list(range(len(quantiles)))).agg(F.first(value))
 
 

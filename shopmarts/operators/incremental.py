@@ -5,12 +5,17 @@ subquery so the filter stays part of the plan (and prunes date
 partitions when the source is partitioned).  It is strict: same-day,
 late and undated rows are left out, as are restatements of stored orders.
 An empty store counts as a first load and takes every row.
+
+An exact refresh takes late, restated and undated rows too.  It finds the
+orders, buyers and days that they can change, recomputes those alone, and ends
+with the tables that a full build would make.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from shopmarts.operators import orders as order_ops
 from shopmarts.operators import staging
@@ -95,3 +100,59 @@ def skipped_by_watermark(raw_orders: DataFrame, stored_before: DataFrame, since)
     flagged = skipped.join(stored_ids, F.col("order_id") == F.col("_sid"), "left")
     reason = F.when(F.col("order_date").isNull(), "null_date").when(F.col("_sid").isNotNull(), "restated").otherwise("late")
     return flagged.select("order_id", "order_date", "ingested_at", reason.alias("reason"))
+
+
+# -- exact refresh --------------------------------------------------------------
+def differing(new: DataFrame, stored: DataFrame, key: str, aside: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of ``new`` that ``stored`` lacks or holds with other values, columns ``aside`` not counted.
+
+    Numbers within 0.0001 are the same: sums differ in their last digits with the order of their terms.
+    """
+    old = stored.select(F.col(key).alias("_key"), F.struct(*new.columns).alias("_old"))
+    same = F.col("_key").isNotNull()
+    for field in new.schema:
+        if field.name not in aside:
+            equal = F.col(field.name).eqNullSafe(F.col("_old")[field.name])
+            near = F.abs(F.col(field.name) - F.col("_old")[field.name]) <= 0.0001 if isinstance(field.dataType, DoubleType) else F.lit(False)
+            same &= equal | F.coalesce(near, F.lit(False))
+    return new.join(old, F.col(key) == F.col("_key"), "left").where(~same).select(*new.columns)
+
+
+def arrived_orders(raw_orders: DataFrame, stored: DataFrame, since, settings: Settings) -> DataFrame:
+    """Current version of all orders with a row that arrived at ``since`` or later, and of undated ones, which carry the run's date."""
+    arrived = raw_orders.where(F.col("ingested_at") >= F.lit(since)).select("order_id")
+    ids = arrived.union(stored.where(F.col("order_year").isNull()).select("order_id"))
+    return differing(staging.stg_orders(raw_orders.join(ids, "order_id", "left_semi"), settings), stored, "order_id")
+
+
+def facts_to_renew(before: DataFrame, after: DataFrame, updates: DataFrame, raw_lines: DataFrame, since, facts: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Orders of all buyers whose facts can have changed.
+
+    One order changes the numbers of the buyer's others, so buyers are
+    renewed as a whole: those with new or restated orders (``updates``, held
+    ``before`` and ``after`` they were merged), with lines that arrived since,
+    or whose segment has moved.
+    """
+    ids = updates.select("order_id")
+    lines = raw_lines.where(F.col("ingested_at") >= F.lit(since)).select("order_id")
+    described = facts.select("customer_id", "customer_segment", "acquisition_cohort").distinct()
+    now = dim_customers.select(F.col("customer_id").alias("_id"), F.struct("customer_segment", "acquisition_cohort").alias("_now"))
+    told = described.join(now, F.col("customer_id") == F.col("_id"), "left")
+    moved = told.where(~(F.col("customer_segment").eqNullSafe(F.col("_now.customer_segment")) & F.col("acquisition_cohort").eqNullSafe(F.col("_now.acquisition_cohort"))))
+    buyers = (
+        before.join(ids, "order_id", "left_semi").select("customer_id")
+        .union(after.join(ids.union(lines), "order_id", "left_semi").select("customer_id"))
+        .union(moved.select("customer_id"))
+        .select(F.col("customer_id").alias("_buyer"))
+    )
+    return after.join(buyers, F.col("customer_id").eqNullSafe(F.col("_buyer")), "left_semi")
+
+
+def renewed_days(facts: DataFrame, days: DataFrame, stored: DataFrame, settings: Settings) -> DataFrame:
+    """The daily summary with the given ``days`` (``date``) recomputed from the facts.
+
+    Other days keep their figures; averages and lags reach over both.
+    """
+    metrics = order_ops.daily_sales_metrics(facts.join(days.withColumnRenamed("date", "order_date"), "order_date", "left_semi"))
+    others = stored.select(*order_ops.DAILY_METRIC_COLUMNS).join(days, "date", "left_anti")
+    return order_ops.with_trends(others.unionByName(metrics), settings).select(*order_ops.DAILY_METRIC_COLUMNS, *order_ops.TREND_COLUMNS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.functions import round_half_away, safe_ratio
-from shopmarts.operators.ranking import sequence_within
+from shopmarts.operators.ranking import numbered
 from shopmarts.operators.staging import STG_ORDER_COLUMNS
 from shopmarts.settings import Settings
 
@@ -43,7 +43,7 @@ def order_line_totals(stg_items: DataFrame, stg_products: DataFrame) -> DataFram
 
 def order_sequence(df: DataFrame, out: str = "customer_order_sequence") -> DataFrame:
     """Number each customer's orders by date then order id; NULL customers share one sequence."""
-    return sequence_within(df, "customer_id", "order_date", "order_id", out)
+    return numbered(df, "customer_id", ("order_date", "order_id"), out)
 
 
 def fct_orders(stg_orders: DataFrame, stg_items: DataFrame, stg_products: DataFrame, dim_customers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmarts import settings as S
 from shopmarts.functions import abc_class, product_array, safe_ratio
-from shopmarts.operators.ranking import frozen, quantile_cuts, ranked
+from shopmarts.operators.ranking import Rank, frozen, ranked
 from shopmarts.settings import Settings
 
 
@@ -61,23 +61,25 @@ def product_sales(delivered: DataFrame, stg_products: DataFrame) -> DataFrame:
     )
 
 
-RANKED = (("total_revenue", "revenue_rank"), ("total_quantity_sold", "quantity_rank"), ("total_profit", "profit_rank"))
+PRODUCT_RANKS = {
+    "revenue_rank": Rank("total_revenue"),
+    "quantity_rank": Rank("total_quantity_sold"),
+    "profit_rank": Rank("total_profit"),
+    # From the smallest up, for the percentile.
+    "revenue_position": Rank("total_revenue", descending=False, ties=True),
+}
 
 
-def product_rankings(sales: DataFrame, cuts: dict | None = None, stable_input: bool = False) -> DataFrame:
-    """Global ranks, 1 for the largest value, NULLs last, ties by product id."""
-    out = sales if stable_input else frozen(sales)
-    cuts = cuts or quantile_cuts(out, [v for v, _ in RANKED])
-    for value, name in RANKED:
-        out = ranked(out, value, "product_id", name, ascending=False, stable_input=True, cuts=cuts[value])
-    return out
+def product_rankings(sales: DataFrame) -> DataFrame:
+    """Global ranks, 1 for the largest value, NULLs last, ties by product id; and what :func:`abc_classification` needs."""
+    return ranked(frozen(sales), "product_id", PRODUCT_RANKS, total="ranked_products")
 
 
-def abc_classification(sales: DataFrame, value: str = "total_revenue", stable_input: bool = False, cuts: list | None = None) -> DataFrame:
-    """Percent rank of ``value`` (ties share the lowest rank, NULL first) and class A, B or C."""
-    with_rank = ranked(sales, value, "product_id", "_rank", ties=True, total="_n", stable_input=stable_input, cuts=cuts)
-    pct = F.when(F.col("_n") > 1, (F.col("_rank") - 1) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
-    return with_rank.withColumn("revenue_percentile", pct.cast("double")).withColumn("abc_class", abc_class(F.col("revenue_percentile"))).drop("_rank", "_n")
+def abc_classification(rankings: DataFrame) -> DataFrame:
+    """Percent rank of revenue (ties share the lowest rank, NULL first) and class A, B or C."""
+    n = F.col("ranked_products")
+    pct = F.when(n > 1, (F.col("revenue_position") - 1) / (n - 1)).otherwise(F.lit(0.0))
+    return rankings.withColumn("revenue_percentile", pct.cast("double")).withColumn("abc_class", abc_class(F.col("revenue_percentile")))
 
 
 def sales_velocity(sales: DataFrame) -> DataFrame:
@@ -113,10 +115,8 @@ PERFORMANCE_COLUMNS = (
 
 def int_product_performance(stg_items: DataFrame, stg_orders: DataFrame, stg_products: DataFrame) -> DataFrame:
     """One ranked and classed row per product with delivered sales."""
-    sales = frozen(product_sales(delivered_lines(stg_items, stg_orders), stg_products))
-    cuts = quantile_cuts(sales, [v for v, _ in RANKED])
-    ranks = product_rankings(sales, cuts, stable_input=True)
-    scored = sales_velocity(abc_classification(ranks, stable_input=True, cuts=cuts["total_revenue"]))
+    ranks = product_rankings(product_sales(delivered_lines(stg_items, stg_orders), stg_products))
+    scored = sales_velocity(abc_classification(ranks))
     attrs = stg_products.select("product_id", "product_name", "category", "brand", "price_tier")
     return scored.join(attrs, "product_id").select(*PERFORMANCE_COLUMNS)
 

@@ -1,29 +1,23 @@
 """Rankings and sequences that stay distributed.
 
 An unpartitioned window (``row_number().over(Window.orderBy(...))``) moves
-every row to one task, and a window partitioned by a hot key (one customer
-with a third of all orders) does the same for that key.  These helpers give
-the same numbers with range partitioning and small per-partition or
-per-day tables instead:
-
-* ``ranked`` cuts rows into buckets at approximate quantiles of the sort
-  value, numbers each bucket in its own window and adds the count of rows
-  in earlier buckets (a table with one row per bucket, so its broadcast is
-  bounded by the bucket count, not by the data).  It gives row numbers or
-  SQL ranks, overall or within a few groups.
-* ``sequence_within`` numbers rows per group by date then id: a window per
-  (group, date) plus a running count over a per-(group, date) table, so a hot
-  group is split across its dates.
+every row to one task, and a window per customer does the same for a customer
+with a third of all orders.  Here rows are sorted once over all tasks, each
+task numbers its own range, and the counts of the ranges before are carried
+over in a table with one row per range and group.  A group of any size, and a
+value that very many rows share, are thus split over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmarts.sources.workspace import prepare_checkpoints
+from shopmarts.sources.workspace import prepare_checkpoints, stored
+
 
 def frozen(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder so every later read sees
@@ -32,155 +26,59 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _bucket_count(df: DataFrame, num_buckets: int | None) -> int:
-    if num_buckets:
-        return num_buckets
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _bounds(df: DataFrame, value: str, group: str | None, buckets: int) -> dict:
-    """Approximate quantile cut points of ``value`` (per group), collected to the driver.
+def numbered(df: DataFrame, group: str, order: Sequence[str], out: str, total: str | None = None) -> DataFrame:
+    """Number the rows of each ``group`` 1, 2, ... by the columns ``order``, NULLs first.
 
-    At most ``buckets - 1`` values per group reach the driver, so the size is
-    bounded by the bucket count and the number of groups, not by the data.
+    NULL is a group of its own.  ``total`` adds the group's number of rows.
+    The input is computed once: its sorted rows are stored with their place,
+    which Spark counts up within each task.
     """
-    probs = [i / buckets for i in range(1, buckets)]
-    q = F.percentile_approx(F.col(value), probs, 10000).alias("_b")
-    if group is None:
-        rows = [(None, df.agg(q).first()[0])]
-    else:
-        rows = [(r[0], r[1]) for r in df.groupBy(group).agg(q).collect()]
-    return {g: sorted({b for b in (bs or []) if b is not None}) for g, bs in rows}
-
-
-def quantile_cuts(df: DataFrame, values: Sequence[str], num_buckets: int | None = None) -> dict[str, list]:
-    """Cut points of several columns in one job: ``{column: sorted cuts}``.
-
-    Pass the result to ``ranked(..., cuts=...)`` to rank one input by several
-    columns without a job per column.
+    keys = [group, *order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_at", F.monotonically_increasing_id())
+    # The upper bits of a place are the number of its task, and so of its range.
+    ranges = stored(placed, "numbered_rows").withColumn("_range", F.shiftright("_at", 33))
+    counts = ranges.groupBy(F.col(group).alias("_group"), "_range").agg(F.count("*").alias("_n"), F.min("_at").alias("_first"))
+    ranges_of_group = Window.partitionBy("_group").orderBy("_range")
+    earlier = F.coalesce(F.sum("_n").over(ranges_of_group.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    whole = F.sum("_n").over(ranges_of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    starts = counts.select("_group", F.col("_range").alias("_in"), (earlier + 1 - F.col("_first")).alias("_shift"), whole.alias("_total"))
+    both = ranges.join(starts, (F.col("_range") == F.col("_in")) & F.col(group).eqNullSafe(F.col("_group")))
+    result = both.withColumn(out, F.col("_at") + F.col("_shift"))
+    result = result.withColumn(total, F.col("_total")) if total else result
+    return result.drop("_at", "_range", "_group", "_in", "_shift", "_total")
+
+
+class Rank(NamedTuple):
+    """Rank by ``value``; with ``ties``, equal values share the lowest rank.  NULL is the smallest value."""
+
+    value: str
+    descending: bool = True
+    ties: bool = False
+
+
+def ranked(df: DataFrame, by: str, ranks: dict[str, Rank], total: str) -> DataFrame:
+    """``df`` with one column per entry of ``ranks``, and its number of rows as ``total``.
+
+    Equal values are in order of ``by``, which is unique.  All rankings are
+    sorted together, as one long table of ranking, value and id.  ``df`` is
+    read twice and must give the same values each time.
     """
-    buckets = _bucket_count(df, num_buckets)
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(*[F.percentile_approx(F.col(v), probs, 10000).alias(v) for v in values]).first()
-    return {v: sorted({b for b in (row[v] or []) if b is not None}) for v in values}
-
-
-def _bucket_expr(value: Column, cuts: list) -> Column:
-    """Number of cut points strictly below ``value``: equal values share a bucket."""
-    if not cuts:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda b: b < value))
-
-
-def ranked(
-    df: DataFrame,
-    value: str,
-    tiebreak: str,
-    out: str,
-    ascending: bool = True,
-    ties: bool = False,
-    group: str | None = None,
-    total: str | None = None,
-    num_buckets: int | None = None,
-    stable_input: bool = False,
-    cuts: list | None = None,
-) -> DataFrame:
-    """Number rows by ``value`` then ``tiebreak`` (within ``group`` if given).
-
-    Ascending order puts NULL first, descending order puts it last.  With
-    ``ties=True`` the number is SQL ``rank()``: equal values share the
-    lowest position.  ``total`` adds the row count (of the group).
-
-    Rows are cut into buckets at approximate quantiles of ``value`` (equal
-    values always share a bucket), each bucket is numbered by its own window
-    and the count of rows in earlier buckets is added.  Bucket counts form a
-    table with one row per bucket, bounded by the bucket count, so joining it
-    back by broadcast is safe.  ``group`` must have few distinct values.
-
-    The cut points, the bucket counts and the numbering read the input
-    separately, so it must give identical values each time.  Sums of
-    doubles can differ in the last bit between runs, so the input is
-    checkpointed (to the cluster's checkpoint folder) unless the caller
-    passes ``stable_input=True`` for an input it already materialised.
-    ``cuts`` (ungrouped only) reuses cut points from ``quantile_cuts``.
-    """
-    if not stable_input:
-        df = frozen(df)
-    buckets = _bucket_count(df, num_buckets)
-    if cuts is not None and group is None:
-        cuts = {None: list(cuts)}
-        buckets = max(buckets, len(cuts[None]) + 1)
-    else:
-        cuts = _bounds(df, value, group, buckets)
-    v = F.col(value)
-    null_ord = -1 if ascending else buckets + 1
-
-    def ordinal(cut: list) -> Column:
-        k = _bucket_expr(v, cut)
-        return F.when(v.isNull(), F.lit(null_ord)).otherwise(k if ascending else F.lit(buckets) - k)
-
-    if group is None:
-        ord_expr = ordinal(cuts.get(None, []))
-    else:
-        ord_expr = None
-        for g, cut in cuts.items():
-            cond = F.col(group).eqNullSafe(F.lit(g))
-            ord_expr = F.when(cond, ordinal(cut)) if ord_expr is None else ord_expr.when(cond, ordinal(cut))
-        ord_expr = ord_expr.otherwise(F.lit(null_ord)) if ord_expr is not None else F.lit(null_ord)
-    keys = [group, "_bucket"] if group else ["_bucket"]
-    gkeys = [group] if group else []
-    with_bucket = df.withColumn("_bucket", ord_expr.cast("int"))
-    order = [v.asc_nulls_first() if ascending else v.desc_nulls_last(), F.col(tiebreak).asc()]
-    local = (F.rank() if ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order))
-    numbered = with_bucket.withColumn("_local", local)
-    counts = with_bucket.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*gkeys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*gkeys)
-    offsets = counts.select(
-        *keys,
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_n").over(whole).alias("_total"),
-    )
-    if group:
-        offsets = offsets.withColumnRenamed(group, "_g")
-        cond = numbered[group].eqNullSafe(offsets["_g"]) & (numbered["_bucket"] == offsets["_bucket"])
-        joined = numbered.join(F.broadcast(offsets), cond).drop("_g").drop(offsets["_bucket"])
-    else:
-        joined = numbered.join(F.broadcast(offsets), "_bucket")
-    result = joined.withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
-    if total:
-        result = result.withColumn(total, F.col("_total").cast("bigint"))
-    return result.drop("_bucket", "_local", "_offset", "_total")
-
-
-def sequence_within(
-    df: DataFrame,
-    group: str,
-    date_col: str,
-    tiebreak: str,
-    out: str,
-) -> DataFrame:
-    """Number each group's rows 1, 2, ... by ``date_col`` then ``tiebreak``.
-
-    NULL ``group`` is a group of its own.  Equivalent to
-    ``row_number().over(Window.partitionBy(group).orderBy(date_col, tiebreak))``
-    without collecting a hot group on one task: rows are numbered within
-    (group, day), and a table with one row per (group, day) carries the
-    count of the group's earlier rows.  Both branches read the same shuffle
-    of the input, and the join back matches the input's partitioning, so the
-    input is computed and shuffled once.
-    """
-    keys = [F.col(group).isNull().alias("_gnull"), F.coalesce(F.col(group), F.lit(0)).alias("_gval"), F.col(date_col).alias("_gday")]
-    keyed = df.select("*", *keys)
-    day = Window.partitionBy("_gnull", "_gval", "_gday")
-    numbered = keyed.withColumns(
-        {"_in_day": F.row_number().over(day.orderBy(tiebreak)), "_day_rows": F.count(F.lit(1)).over(day)}
-    )
-    per_day = numbered.groupBy("_gnull", "_gval", "_gday").agg(F.max("_day_rows").alias("_day_rows"))
-    earlier = Window.partitionBy("_gnull", "_gval").orderBy("_gday").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_day.select("_gnull", "_gval", "_gday", F.coalesce(F.sum("_day_rows").over(earlier), F.lit(0)).alias("_before"))
-    return (
-        numbered.join(before, ["_gnull", "_gval", "_gday"])
-        .withColumn(out, (F.col("_before") + F.col("_in_day")).cast("bigint"))
-        .drop("_gnull", "_gval", "_gday", "_before", "_in_day", "_day_rows")
+
+    def entry(name: str, rank: Rank):
+        value = F.col(rank.value).cast("double")
+        known = value.isNotNull()
+        key = (F.lit(0.0) - value, ~known) if rank.descending else (value, known)
+        return F.struct(F.lit(name).alias("ranking"), key[1].alias("later"), key[0].alias("key"), F.col(by).alias("id"))
+
+    entries = df.select(F.inline(F.array(*(entry(name, rank) for name, rank in ranks.items()))))
+    places = numbered(entries, "ranking", ("later", "key", "id"), "place", "rows")
+    if tied := [name for name, rank in ranks.items() if rank.ties]:
+        places = stored(places, "ranked_values")
+        value = [F.col(c).alias(f"_{c}") for c in ("ranking", "later", "key")]
+        least = places.where(F.col("ranking").isin(tied)).groupBy(*value).agg(F.min("place").alias("least"))
+        same = (F.col("ranking") == F.col("_ranking")) & (F.col("later") == F.col("_later")) & F.col("key").eqNullSafe(F.col("_key"))
+        places = places.join(least, same, "left").withColumn("place", F.coalesce("least", "place"))
+    wide = places.groupBy(F.col("id").alias("_id")).agg(
+        F.max("rows").alias(total), *(F.max(F.when(F.col("ranking") == name, F.col("place"))).alias(name) for name in ranks)
     )
+    return df.join(wide, F.col(by) == F.col("_id")).drop("_id")

@@ -1,16 +1,18 @@
 """Full builds, incremental refreshes and their recovery.
 
-A ``Warehouse`` is a folder of versioned tables, one per model.  A build
+A ``Warehouse`` is a folder of stored tables, one per model.  A build
 stores each model and later models read the stored copy, so every table
 is computed once and lineage stays short.  Every commit carries the run's
 id: rerunning an interrupted run skips the tables that run already
 committed, so no row is applied twice and no watermark moves under a
-rerun, and readers never see a half-written table.
+rerun, and readers never see a half-written table.  A run that has ended is
+not continued: the next one on the same day builds everything again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +22,11 @@ from shopmarts.plans.layouts import BUILD_TABLES, LAYOUTS
 from shopmarts.plans.marts import Marts
 from shopmarts.settings import Settings
 from shopmarts.sources.landing import Landing
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.tables import StoredTable
+from shopmarts.sources.workspace import stored
 
 SNAPSHOT = "customer_segments_snapshot"
+RUNS = "started string, run_id string, ended boolean"
 
 
 class StopRequested(RuntimeError):
@@ -30,26 +34,42 @@ class StopRequested(RuntimeError):
 
 
 class Warehouse:
-    """The stored marts under ``root``, one versioned table per model."""
+    """The stored marts under ``root``, one stored table per model."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def table(self, name: str) -> TableStore:
+    def table(self, name: str) -> StoredTable:
         partition_by = LAYOUTS[name][0] if name in LAYOUTS else None
-        return TableStore(self.spark, f"{self.root}/{name}", partition_by)
+        return StoredTable(self.spark, f"{self.root}/{name}", partition_by)
 
     def read(self, name: str) -> DataFrame:
         df = self.table(name).read()
-        return df.drop("is_open") if name == SNAPSHOT else df
+        return df.drop("closed_at") if name == SNAPSHOT else df
 
     def has(self, name: str) -> bool:
         return self.table(name).exists()
 
-    def test_results(self, name: str) -> TableStore:
+    def test_results(self, name: str) -> StoredTable:
         """Results of ``source_tests`` or ``mart_tests`` of the last run."""
-        return TableStore(self.spark, f"{self.root}/_tests/{name}")
+        return StoredTable(self.spark, f"{self.root}/_tests/{name}")
+
+    def run_id(self, kind: str, settings: Settings) -> str:
+        """Id of the run of this kind and day that was interrupted, or of a new one."""
+        runs = StoredTable(self.spark, f"{self.root}/_runs/{kind}")
+        started = f"{kind}@{settings.run_ts.isoformat()}"
+        last = runs.read().first() if runs.exists() else None
+        if last and last.started == started and not last.ended:
+            return last.run_id
+        run_id = f"{started}/{uuid.uuid4().hex}"
+        runs.replace(self.spark.createDataFrame([(started, run_id, False)], RUNS))
+        return run_id
+
+    def end_run(self, kind: str) -> None:
+        runs = StoredTable(self.spark, f"{self.root}/_runs/{kind}")
+        if runs.exists():
+            runs.replace(runs.read().withColumn("ended", F.lit(True)))
 
     def row_counts(self, names=BUILD_TABLES) -> DataFrame:
         """One row per stored table with its row count, computed in one Spark job."""
@@ -86,22 +106,8 @@ class _Run:
         return self._after(name)
 
     def snapshot(self, dim_customers: DataFrame) -> DataFrame:
-        """Apply the type-2 snapshot of the customer dimension.
-
-        History is partitioned by ``is_open``: a run rewrites only the open
-        versions and appends the versions it closes, so closed history is
-        never rewritten.
-        """
-        store = self.wh.table(SNAPSHOT)
-        if not store.committed_by(self.run_id):
-            current = history.snapshot_source(dim_customers)
-            open_now = store.read(partitions=["true"]).drop("is_open") if store.exists() else None
-            versions = history.scd2(open_now, current, "customer_id", "updated_at", history.SNAPSHOT_TRACKED)
-            rows = versions.withColumn("is_open", F.col("valid_to").isNull())
-            if store.exists():
-                store.write_partitions(rows, ["true"], LAYOUTS[SNAPSHOT][1], run_id=self.run_id)
-            else:
-                store.replace(rows, LAYOUTS[SNAPSHOT][1], run_id=self.run_id)
+        """Apply the type-2 snapshot of the customer dimension."""
+        history.apply_snapshot(self.wh.table(SNAPSHOT), history.snapshot_source(dim_customers), self.run_id)
         return self._after(SNAPSHOT)
 
 
@@ -132,7 +138,7 @@ def full_build(spark: SparkSession, landing: Landing, settings: Settings, root:
     stored next to the tables under ``_tests``.
     """
     wh = Warehouse(spark, root)
-    run = _Run(wh, run_id or f"full@{settings.run_ts.isoformat()}", stop_after)
+    run = _Run(wh, run_id or wh.run_id("full", settings), stop_after)
     wh.test_results("source_tests").replace(
         quality.source_tests(landing.customers, landing.orders, landing.lines, landing.products), run_id=run.run_id
     )
@@ -145,6 +151,7 @@ def full_build(spark: SparkSession, landing: Landing, settings: Settings, root:
         lambda mm: run.replace("daily_sales_summary", mm.daily_sales_summary),
     )
     _store_mart_tests(wh, run.run_id)
+    wh.end_run("full")
     return wh.row_counts()
 
 
@@ -157,7 +164,7 @@ def refresh(spark: SparkSession, landing: Landing, settings: Settings, root: str
     records a new version for every tracked customer whose stamp moved.
     """
     wh = Warehouse(spark, root)
-    run = _Run(wh, run_id or f"refresh@{settings.run_ts.isoformat()}", stop_after)
+    run = _Run(wh, run_id or wh.run_id("refresh", settings), stop_after)
     m = Marts(spark, landing, settings)
 
     def stg_step():
@@ -175,22 +182,60 @@ def refresh(spark: SparkSession, landing: Landing, settings: Settings, root: str
 
     _build_marts(run, m, stg_step, fct_step, daily_step)
     _store_mart_tests(wh, run.run_id)
+    wh.end_run("refresh")
     return wh.row_counts()
 
 
+def exact_refresh(spark: SparkSession, landing: Landing, settings: Settings, root: str, since: dt.datetime) -> DataFrame:
+    """Bring all rows that arrived at ``since`` or later into the stored orders, facts and daily summary.
+
+    The three tables end equal to those of a full build, late, restated and
+    undated orders included.  Only orders, buyers and days that the new rows or
+    the new run date can change are recomputed, and a day whose figures stay
+    the same keeps its row and stamp.  Running it again changes nothing.
+    Returns the daily summary.
+    """
+    wh, m = Warehouse(spark, root), Marts(spark, landing, settings)
+    orders_table, facts, daily = (wh.table(name) for name in ("stg_orders", "fct_orders", "daily_sales_summary"))
+    before = orders_table.read()
+    updates = stored(incremental.arrived_orders(landing.orders, before, since, settings), "arrived_orders")
+    orders_table.merge(updates, "order_id", LAYOUTS["stg_orders"][1])
+    m.use(stg_orders=orders_table.read())
+    wh.table("dim_customers").replace(m.dim_customers, LAYOUTS["dim_customers"][1])
+    m.use(dim_customers=wh.read("dim_customers"))
+
+    held = facts.read()
+    renewed = stored(incremental.facts_to_renew(before, m.stg_orders, updates, landing.lines, since, held, m.dim_customers), "orders_to_renew")
+    lines = m.stg_order_items.join(renewed.select("order_id"), "order_id", "left_semi")
+    changed = stored(incremental.differing(orders.fct_orders(renewed, lines, m.stg_products, m.dim_customers), held, "order_id"), "changed_facts")
+    facts.merge(changed, "order_id", LAYOUTS["fct_orders"][1])
+
+    # A restated order leaves one day and may join another.
+    left = held.join(changed.select("order_id"), "order_id", "left_semi")
+    days = stored(left.select("order_date").union(changed.select("order_date")).distinct().toDF("date"), "changed_days")
+    figures = stored(incremental.renewed_days(facts.read(), days, daily.read(), settings), "renewed_days")
+    rows = incremental.differing(figures, daily.read(), "date", aside=("last_updated_at", "profit_margin_percentage"))
+    gone = daily.read().join(figures.select("date"), "date", "left_anti")
+    touched = [r[0] for r in rows.select("date").union(gone.select("date")).select(F.col("date").cast("string")).collect()]
+    if touched:
+        daily.overwrite(rows, touched, LAYOUTS["daily_sales_summary"][1])
+    return daily.read()
+
+
 def repair_orders(spark: SparkSession, landing: Landing, settings: Settings, root: str, run_id: str | None = None) -> DataFrame:
     """Rebuild the order, fact and daily tables in full, bringing in the rows that refreshes skipped.
 
     Each table is replaced in one commit.  Returns every day's figures before
-    and after; the old summary is read at the version found at the start.
+    and after; the old summary is still read from its own files.
     """
     wh = Warehouse(spark, root)
     daily = wh.table("daily_sales_summary")
-    before = daily.read(version=daily.current_version())
-    run = _Run(wh, run_id or f"repair@{settings.run_ts.isoformat()}", None)
+    before = daily.read()
+    run = _Run(wh, run_id or wh.run_id("repair", settings), None)
     m = Marts(spark, landing, settings)
     for name in ("stg_orders", "fct_orders", "daily_sales_summary"):
         m.use(**{name: run.replace(name, getattr(m, name))})
+    wh.end_run("repair")
     return orders.compare_days(before, m.daily_sales_summary)
 
 

@@ -21,7 +21,7 @@ from shopmarts.plans.marts import Marts
 from shopmarts.settings import Settings
 from shopmarts.sources.landing import Landing, read_landing, table_path
 from shopmarts.sources.schemas import LANDING_SCHEMAS
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.tables import StoredTable
 from shopmarts.sources.workspace import new_run_dir
 
 
@@ -44,7 +44,7 @@ def marts(spark: SparkSession, source_dir: str, settings: Settings = Settings())
 def store_model(spark: SparkSession, name: str, df: DataFrame, root: str | None = None) -> DataFrame:
     """Store ``df`` with the layout of model ``name`` and return the stored table."""
     partition_by, sort_cols = LAYOUTS[name]
-    store = TableStore(spark, root or f"{new_run_dir(spark, name)}/{name}", partition_by)
+    store = StoredTable(spark, root or f"{new_run_dir(spark, name)}/{name}", partition_by)
     store.replace(df, sort_cols)
     return store.read()
 
@@ -233,11 +233,11 @@ def _quarantine(spark: SparkSession, name: str, checked: DataFrame, columns: lis
     root = new_run_dir(spark, name)
     checked = checked.select(*columns, "reason")
     # One pass computes the rule outcome; both outputs read the stored result.
-    staged = TableStore(spark, f"{root}/checked")
+    staged = StoredTable(spark, f"{root}/checked")
     staged.replace(checked)
     all_rows = staged.read()
-    TableStore(spark, f"{root}/accepted").replace(all_rows.where(F.col("reason").isNull()).drop("reason"))
-    quarantine = TableStore(spark, f"{root}/quarantine")
+    StoredTable(spark, f"{root}/accepted").replace(all_rows.where(F.col("reason").isNull()).drop("reason"))
+    quarantine = StoredTable(spark, f"{root}/quarantine")
     quarantine.replace(all_rows.where(F.col("reason").isNotNull()))
     return quarantine.read()
 

@@ -22,7 +22,7 @@ LAYOUTS: dict[str, tuple[str | None, tuple[str, ...]]] = {
     "cohort_analysis": ("acquisition_cohort", ("period_number",)),
     "daily_sales_summary": ("date", ()),
     "data_quality_dashboard": (None, ("check_type", "status")),
-    "customer_segments_snapshot": ("is_open", ("customer_id", "valid_from")),
+    "customer_segments_snapshot": ("closed_at", ("customer_id", "valid_from")),
 }
 
 # Tables written by a full build, in build order.

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from shopmarts.functions import first_of_month
 from shopmarts.operators import history, incremental, persons, repeat_buyers, staging
 from shopmarts.operators.staging import STG_ORDER_COLUMNS
-from shopmarts.plans.builds import MID_YEAR, YEAR_END, Warehouse, full_build, repair_orders, two_run_refresh
+from shopmarts.plans.builds import MID_YEAR, SNAPSHOT, YEAR_END, Warehouse, exact_refresh, full_build, repair_orders, two_run_refresh
 from shopmarts.plans.jobs import session
 from shopmarts.plans.layouts import LAYOUTS
 from shopmarts.plans.marts import Marts
 from shopmarts.settings import Settings
 from shopmarts.sources.landing import Landing
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.tables import StoredTable
 from shopmarts.sources.workspace import new_run_dir
 
 
@@ -36,9 +36,9 @@ class IncrementalChain:
     ):
         self.spark, self.landing, self.root, self.carry_history = spark, landing, root, carry_history
         self.s1, self.s2 = Settings.for_day(first), Settings.for_day(second)
-        self.stg = TableStore(spark, f"{root}/stg_orders", "order_date")
-        self.fct = TableStore(spark, f"{root}/fct_orders", "order_date")
-        self.daily = TableStore(spark, f"{root}/daily_sales_summary", "date")
+        self.stg = StoredTable(spark, f"{root}/stg_orders", "order_date")
+        self.fct = StoredTable(spark, f"{root}/fct_orders", "order_date")
+        self.daily = StoredTable(spark, f"{root}/daily_sales_summary", "date")
         self.run1 = Marts(spark, landing.arrived_before(self.s1.run_ts), self.s1)
         self.run2 = Marts(spark, landing, self.s2)
 
@@ -111,7 +111,7 @@ def watermark_skipped_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- snapshots ----------------------------------------------------------------
-def snapshot_runs(spark: SparkSession, landing: Landing, runs: list[tuple[dt.date, bool]], root: str) -> TableStore:
+def snapshot_runs(spark: SparkSession, landing: Landing, runs: list[tuple[dt.date, bool]], root: str) -> StoredTable:
     """Apply the customer snapshot once per run day, storing history after each run.
 
     ``runs`` lists (day, all_rows): the run's ``as_of`` and whether it reads
@@ -119,7 +119,7 @@ def snapshot_runs(spark: SparkSession, landing: Landing, runs: list[tuple[dt.dat
     is the commit's run id, so calling again with the same ``root`` resumes
     after the last completed run.
     """
-    store = TableStore(spark, root, "is_open")
+    store = StoredTable(spark, f"{root}/{SNAPSHOT}", LAYOUTS[SNAPSHOT][0])
     done = store.last_run_id()
     for day, all_rows in runs:
         run_id = day.isoformat()
@@ -128,13 +128,7 @@ def snapshot_runs(spark: SparkSession, landing: Landing, runs: list[tuple[dt.dat
         settings = Settings.for_day(day)
         state = landing if all_rows else landing.arrived_before(settings.run_ts)
         current = history.snapshot_source(Marts(spark, state, settings).dim_customers)
-        open_now = store.read(partitions=["true"]).drop("is_open") if store.exists() else None
-        versions = history.scd2(open_now, current, "customer_id", "updated_at", history.SNAPSHOT_TRACKED)
-        rows = versions.withColumn("is_open", F.col("valid_to").isNull())
-        if store.exists():
-            store.write_partitions(rows, ["true"], ("customer_id",), run_id=run_id)
-        else:
-            store.replace(rows, ("customer_id",), run_id=run_id)
+        history.apply_snapshot(store, current, run_id)
     return store
 
 
@@ -189,6 +183,14 @@ def refresh_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     return two_run_refresh(spark, _landing(spark, source_dir), new_run_dir(spark, "refresh_restart"), stop_after="stg_orders")
 
 
+def exact_refresh_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A build at mid-year, then a year-end refresh that also takes late, restated and undated orders; the daily summary."""
+    landing, root = _landing(spark, source_dir), new_run_dir(spark, "exact_refresh")
+    first, second = Settings.for_day(MID_YEAR), Settings.for_day(YEAR_END)
+    full_build(spark, landing.arrived_before(first.run_ts), first, root)
+    return exact_refresh(spark, landing, second, root, since=first.run_ts)
+
+
 def full_refresh_repair(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh incrementally, then rebuild the order tables in full and compare each day's figures."""
     landing, root = _landing(spark, source_dir), new_run_dir(spark, "full_refresh_repair")
@@ -200,7 +202,7 @@ def full_refresh_repair(spark: SparkSession, source_dir: str) -> DataFrame:
 def merge_duplicate_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime figures per person, with the stored table that maps each account to its person."""
     m = Marts(spark, _landing(spark, source_dir), Settings())
-    store = TableStore(spark, f"{new_run_dir(spark, 'merge_duplicate_customers')}/account_persons")
+    store = StoredTable(spark, f"{new_run_dir(spark, 'merge_duplicate_customers')}/account_persons")
     store.replace(persons.account_persons(m.stg_customers), ("customer_id",))
     return persons.merged_customers(store.read(), m.stg_orders)
 
@@ -224,19 +226,16 @@ def with_order_partition(stg_orders: DataFrame) -> DataFrame:
     return stg_orders.withColumn("order_partition", first_of_month(F.col("order_date")))
 
 
-def months_between_dates(start: dt.date, end: dt.date) -> list[str]:
-    return [d.isoformat() for d in month_starts(dt.date(start.year, start.month, 1), end)]
-
-
-def read_orders_between(store: TableStore, start: dt.date, end: dt.date) -> DataFrame:
+def read_orders_between(store: StoredTable, start: dt.date, end: dt.date) -> DataFrame:
     """Orders dated ``start``..``end`` read from a month-partitioned store,
     opening only the folders of the months in range."""
-    return store.read(partitions=months_between_dates(start, end)).where(F.col("order_date").between(F.lit(start), F.lit(end)))
+    months = F.col("order_partition").between(F.lit(start.replace(day=1)), F.lit(end))
+    return store.read().where(months & F.col("order_date").between(F.lit(start), F.lit(end)))
 
 
 def write_orders_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Marts(session(spark), Landing.read(spark, source_dir), Settings())
-    store = TableStore(spark, f"{new_run_dir(spark, 'write_orders_partitioned')}/orders", "order_partition")
+    store = StoredTable(spark, f"{new_run_dir(spark, 'write_orders_partitioned')}/orders", "order_partition")
     store.replace(with_order_partition(m.stg_orders), ("order_date", "order_id"))
     return store.read()
 
@@ -244,7 +243,7 @@ def write_orders_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_orders_partitioned(spark: SparkSession, source_dir: str) -> DataFrame:
     landing = _landing(spark, source_dir)
     s1, s2 = Settings.for_day(MID_YEAR), Settings.for_day(YEAR_END)
-    store = TableStore(spark, f"{new_run_dir(spark, 'upsert_orders_partitioned')}/orders", "order_partition")
+    store = StoredTable(spark, f"{new_run_dir(spark, 'upsert_orders_partitioned')}/orders", "order_partition")
     store.replace(with_order_partition(staging.stg_orders(landing.arrived_before(s1.run_ts).orders, s1)), ("order_date", "order_id"), run_id="run1")
     stored = store.read().select(*STG_ORDER_COLUMNS)
     updates = with_order_partition(incremental.stg_orders_updates(landing.orders, stored, s2))
@@ -254,7 +253,7 @@ def upsert_orders_partitioned(spark: SparkSession, source_dir: str) -> DataFrame
 
 def write_customers_clustered(spark: SparkSession, source_dir: str) -> DataFrame:
     m = Marts(session(spark), Landing.read(spark, source_dir), Settings())
-    store = TableStore(spark, f"{new_run_dir(spark, 'write_customers_clustered')}/dim_customers")
+    store = StoredTable(spark, f"{new_run_dir(spark, 'write_customers_clustered')}/dim_customers")
     store.replace(m.dim_customers, ("customer_segment", "country", "customer_id"))
     return store.read()
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.tables import StoredTable
 
 GRANULARITY = {"day": None, "month": "month", "year": "year"}
 
@@ -19,14 +19,14 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def materialize_table(df: DataFrame, target: str) -> TableStore:
+def materialize_table(df: DataFrame, target: str) -> StoredTable:
     """Replace the table at ``target`` with ``df`` in one atomic commit."""
-    store = TableStore(df.sparkSession, target)
+    store = StoredTable(df.sparkSession, target)
     store.replace(df)
     return store
 
 
-def write_partitioned(df: DataFrame, target: str, date_col: str, granularity: str = "day", sort_cols: Sequence[str] = ()) -> TableStore:
+def write_partitioned(df: DataFrame, target: str, date_col: str, granularity: str = "day", sort_cols: Sequence[str] = ()) -> StoredTable:
     """Store ``df`` split by ``date_col`` (one folder per day, month or year).
 
     For a coarser granularity the partition column is ``<date_col>_<granularity>``,
@@ -38,14 +38,14 @@ def write_partitioned(df: DataFrame, target: str, date_col: str, granularity: st
     else:
         pcol = f"{date_col}_{granularity}"
         out = df.withColumn(pcol, F.trunc(F.col(date_col), unit))
-    store = TableStore(df.sparkSession, target, pcol)
+    store = StoredTable(df.sparkSession, target, pcol)
     store.replace(out, sort_cols)
     return store
 
 
-def write_clustered(df: DataFrame, target: str, cols: Sequence[str]) -> TableStore:
+def write_clustered(df: DataFrame, target: str, cols: Sequence[str]) -> StoredTable:
     """Store ``df`` with rows of close ``cols`` values in the same files, so
     Parquet min/max statistics let filtered reads skip the other files."""
-    store = TableStore(df.sparkSession, target)
+    store = StoredTable(df.sparkSession, target)
     store.replace(df, cols)
     return store

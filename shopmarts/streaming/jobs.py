@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.tables import StoredTable
 from shopmarts.streaming.common import epoch_id, run_to_end
 
 LATENESS_US = 3600 * 1_000_000
@@ -47,7 +47,7 @@ def hourly_windows(rows: DataFrame) -> DataFrame:
     )
 
 
-def hourly_job_cost_stream(jobs_stream: DataFrame, open_windows: TableStore, closed_windows: TableStore, checkpoint: str):
+def hourly_job_cost_stream(jobs_stream: DataFrame, open_windows: StoredTable, closed_windows: StoredTable, checkpoint: str):
     """Count kept model-build jobs in one-hour windows.
 
     Open windows are kept as partial counts; a window is emitted (appended to
@@ -86,7 +86,7 @@ def hourly_job_cost_stream(jobs_stream: DataFrame, open_windows: TableStore, clo
     return run_to_end(distinct, handle, checkpoint)
 
 
-def flush(open_windows: TableStore, closed_windows: TableStore) -> DataFrame:
+def flush(open_windows: StoredTable, closed_windows: StoredTable) -> DataFrame:
     """All windows once the stream has ended: emitted ones plus those still open."""
     closed = closed_windows.read() if closed_windows.exists() else None
     opened = open_windows.read() if open_windows.exists() else None

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmarts.operators.validation import validate_lines
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.tables import StoredTable
 from shopmarts.streaming.common import epoch_id, run_to_end
 
 
@@ -14,8 +14,8 @@ def validated_lines_stream(
     lines_stream: DataFrame,
     known_orders: DataFrame,
     products: DataFrame,
-    clean: TableStore,
-    quarantine: TableStore,
+    clean: StoredTable,
+    quarantine: StoredTable,
     checkpoint: str,
 ):
     """Route each line to ``clean`` or to ``quarantine`` (with its first failed rule).

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from shopmarts.operators import orders
 from shopmarts.plans import jobs
 from tests.conftest import data_dir
 
@@ -37,8 +38,9 @@ def test_plan_has_no_python_or_cartesian_nodes(spark, name):
 
 
 def test_scans_read_only_needed_columns(spark):
-    plan = _plan(jobs.monthly_sales_summary(spark, data_dir("sf0.001")))
-    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    m = jobs.marts(spark, data_dir("sf0.001"))
+    plans = [_plan(orders.order_line_totals(m.stg_order_items, m.stg_products)), _plan(m.int_customer_order_history)]
+    scans = [line for plan in plans for line in plan.splitlines() if "FileScan" in line]
     line_scans = [line for line in scans if "order_lines" in line]
     assert line_scans and all("unit_price" not in line and "ingested_at" not in line for line in line_scans)
     assert all("email" not in line for line in scans)

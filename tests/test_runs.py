@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shopmarts.plans import runs
-from shopmarts.sources.store import TableStore
+from shopmarts.plans import jobs, runs
+from shopmarts.plans.builds import Warehouse, exact_refresh, full_build
+from shopmarts.plans.marts import Marts
+from shopmarts.settings import Settings
+from shopmarts.sources.landing import Landing
+from shopmarts.sources.tables import StoredTable
 from tests import brute
 from tests.conftest import data_dir
 
@@ -38,6 +43,32 @@ def test_refresh_restart_equals_refresh(spark):
     assert len(plain) == 14
 
 
+def test_exact_refresh_equals_a_full_build(spark, tmp_path):
+    landing, later = Landing.read(jobs.session(spark), data_dir("sf0.001")), Settings.for_day(dt.date(2025, 1, 1))
+    first = Settings.for_day(dt.date(2024, 7, 1))
+    full_build(spark, landing.arrived_before(first.run_ts), first, f"{tmp_path}/refreshed")
+    refreshed, old = Warehouse(spark, f"{tmp_path}/refreshed"), Warehouse(spark, f"{tmp_path}/refreshed").read("daily_sales_summary").collect()
+    exact_refresh(spark, landing, later, f"{tmp_path}/refreshed", first.run_ts)
+    expected = Marts(spark, landing, later)
+
+    def rounded(df):
+        return sorted((tuple(round(v, 3) if isinstance(v, float) else v for v in r) for r in df.drop("last_updated_at").collect()), key=str)
+
+    for name in ("stg_orders", "fct_orders", "daily_sales_summary"):
+        assert rounded(refreshed.read(name)) == rounded(getattr(expected, name)), name
+    # Days without a change keep their row.
+    days, stamps = {r.date: r for r in old}, Counter()
+    for r in refreshed.read("daily_sales_summary").collect():
+        before = days.get(r.date)
+        same = before is not None and all(a == b or isinstance(a, float) and isinstance(b, float) and abs(a - b) <= 1e-4 for a, b in zip(r[:13] + r[14:18], before[:13] + before[14:18]))
+        assert r.last_updated_at == (first if same else later).run_ts.replace(tzinfo=None), r
+        stamps[same] += 1
+    assert stamps[True] > 10 and stamps[False] > 10
+    files = refreshed.read("daily_sales_summary").inputFiles()
+    exact_refresh(spark, landing, later, f"{tmp_path}/refreshed", first.run_ts)
+    assert refreshed.read("daily_sales_summary").inputFiles() == files
+
+
 def test_snapshot_has_one_open_version_per_customer(spark):
     sf = data_dir("sf0.001")
     hist = runs.customer_segments_snapshot(spark, sf)
@@ -50,7 +81,7 @@ def test_snapshot_has_one_open_version_per_customer(spark):
 def test_month_store_opens_only_the_months_asked_for(spark, tmp_path):
     dates = [dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 29), dt.date(2024, 3, 1)]
     orders = spark.createDataFrame(list(enumerate(dates)), "order_id long, order_date date")
-    store = TableStore(spark, str(tmp_path), "order_partition")
+    store = StoredTable(spark, str(tmp_path), "order_partition")
     store.replace(runs.with_order_partition(orders), ("order_date",))
     found = runs.read_orders_between(store, dt.date(2024, 2, 1), dt.date(2024, 2, 10))
     assert [r.order_id for r in found.collect()] == [1]

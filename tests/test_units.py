@@ -9,14 +9,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shopmarts.functions import product_array, strip_ws, sunday_week_of_year
+from shopmarts.operators import ranking
 from shopmarts.operators.calendar import date_spine, dim_date
 from shopmarts.operators.history import scd2
 from shopmarts.operators.products import delivered_lines, product_sales
-from shopmarts.operators.ranking import ranked, sequence_within
+from shopmarts.operators.ranking import Rank, numbered, ranked
 from shopmarts.operators.staging import latest_by_key, stg_products
+from shopmarts.plans.marts import Marts
 from shopmarts.sources.csv import load_csv, write_csv
+from shopmarts.sources.landing import Landing
 from shopmarts.sources.schemas import SHOP_ORDERS
-from shopmarts.sources.store import TableStore
+from shopmarts.sources.workspace import stored
+from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
 
@@ -65,34 +69,48 @@ def test_latest_by_key_takes_newest_version(spark):
     assert sorted(tuple(r) for r in latest_by_key(df, "k", "ts").collect()) == [(1, "b", 3), (2, "x", 5)]
 
 
-@pytest.mark.parametrize("ascending,ties", [(True, False), (False, False), (True, True)])
-def test_bucketed_ranks_equal_window_ranks(spark, ascending, ties):
-    # Many repeated values and NULLs so buckets split ties and edges.
-    data = [(i, None if i % 17 == 0 else float((i * 7919) % 50)) for i in range(1, 400)]
-    df = spark.createDataFrame(data, "id bigint, v double")
-    order = F.col("v").asc_nulls_first() if ascending else F.col("v").desc_nulls_last()
-    fn = F.rank() if ties else F.row_number()
-    expected = {r.id: r.e for r in df.select("id", fn.over(Window.orderBy(order, "id")).alias("e")).collect()}
-    got = {r.id: r.r for r in ranked(df, "v", "id", "r", ascending=ascending, ties=ties, num_buckets=7).collect()}
-    assert got == expected
-
-
-def test_grouped_ranks_equal_window_ranks(spark):
-    data = [(i, None if i % 5 == 0 else f"g{i % 3}", float(i % 11)) for i in range(300)]
-    df = spark.createDataFrame(data, "id bigint, g string, v double")
-    expected = {r.id: r.e for r in df.select("id", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")).alias("e")).collect()}
-    got = {r.id: r.r for r in ranked(df, "v", "id", "r", group="g", num_buckets=4).collect()}
-    assert got == expected
+@pytest.fixture
+def many_ranges(spark):
+    """Keep small sorts in several ranges."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_ranks_equal_window_ranks(spark, many_ranges):
+    # Many repeated values, zeros of both signs and NULLs, so that ranges split ties.
+    data = [(i, None if i % 17 == 0 else float((i * 7919) % 50) * (-1) ** i, i % 3) for i in range(1, 400)]
+    df = spark.createDataFrame(data, "id bigint, v double, w bigint")
+    up, down, other = F.col("v").asc_nulls_first(), F.col("v").desc_nulls_last(), F.desc("w")
+    expected = df.select(
+        "*",
+        F.row_number().over(Window.orderBy(down, "id")).alias("best"),
+        F.row_number().over(Window.orderBy(other, "id")).alias("other"),
+        F.rank().over(Window.orderBy(up)).alias("position"),
+        F.lit(399).alias("n"),
+    )
+    got = ranked(df, "id", {"best": Rank("v"), "other": Rank("w"), "position": Rank("v", descending=False, ties=True)}, total="n")
+    assert sorted(map(tuple, got.select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
 
 
-def test_sequence_within_equals_window(spark):
+def test_numbers_equal_window_numbers(spark, many_ranges):
     # One hot customer, NULL customers and several orders on one day.
     data = [(i, None if i % 13 == 0 else (7 if i % 3 == 0 else i % 10), dt.date(2024, 1, 1 + (i * 7) % 28)) for i in range(500)]
     df = spark.createDataFrame(data, "order_id bigint, customer_id bigint, order_date date")
-    w = Window.partitionBy("customer_id").orderBy("order_date", "order_id")
-    expected = {r.order_id: r.e for r in df.select("order_id", F.row_number().over(w).alias("e")).collect()}
-    got = {r.order_id: r.s for r in sequence_within(df, "customer_id", "order_date", "order_id", "s").collect()}
-    assert got == expected
+    w = Window.partitionBy("customer_id")
+    expected = df.select("*", F.row_number().over(w.orderBy("order_date", "order_id")).alias("s"), F.count("*").over(w).alias("n"))
+    got = numbered(df, "customer_id", ("order_date", "order_id"), "s", total="n")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_the_order_fact_reads_lines_once_and_splits_a_hot_customer(spark, many_ranges, monkeypatch):
+    computed = []
+    monkeypatch.setattr(ranking, "stored", lambda df, name: computed.append(df) or stored(df, name))
+    fact = Marts(spark, Landing.read(spark, data_dir("sf0.01"))).fct_orders
+    plans = [df._jdf.queryExecution().executedPlan().toString() for df in (*computed, fact)]
+    assert sum(line.count("order_lines.parquet") for plan in plans for line in plan.splitlines() if "FileScan" in line) == 1
+    hot = fact.groupBy("customer_id").count().orderBy(F.desc("count")).first().customer_id
+    assert computed[0].where(F.col("customer_id") == hot).select(F.spark_partition_id()).distinct().count() > 1
 
 
 def test_scd2_versions(spark):
@@ -114,22 +132,6 @@ def test_scd2_versions(spark):
     ]
 
 
-def test_store_merge_moves_rows_between_partitions(spark, tmp_path):
-    schema = "k bigint, p string, v bigint"
-    store = TableStore(spark, str(tmp_path / "t"), "p")
-    store.replace(spark.createDataFrame([(1, "a", 1), (2, "a", 2), (3, "b", 3), (4, "c", 4)], schema))
-    store.merge(spark.createDataFrame([(1, "b", 10), (5, "d", 5)], schema), "k")
-    got = sorted(tuple(r) for r in store.read().collect())
-    assert got == [(1, "b", 10), (2, "a", 2), (3, "b", 3), (4, "c", 4), (5, "d", 5)]
-    assert sorted(tuple(r) for r in store.read(partitions=["a"]).collect()) == [(2, "a", 2)]
-    assert store.read(version=1).count() == 4
-    version = store.current_version()
-    store.merge(spark.createDataFrame([(9, "a", 9)], schema), "k", run_id="r1")
-    store.merge(spark.createDataFrame([(9, "a", 99)], schema), "k", run_id="r1")
-    assert store.current_version() == version + 1
-    assert store.read().where("k = 9").first().v == 9
-
-
 def test_csv_round_trip_keeps_text(spark, tmp_path):
     # Made-up rows with padding, tabs, newlines and quotes in the status text.
     rows = [
@@ -156,16 +158,6 @@ def test_strip_ws_removes_non_breaking_and_other_wide_spaces(spark):
     assert [r.t for r in rows.select(strip_ws("t").alias("t")).collect()] == ["Spain", "a\u00a0b"]
 
 
-def test_second_of_two_writers_is_refused(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "t"))
-    rows = spark.createDataFrame([(1, "a")], "id long, v string")
-    read = store.replace(rows)
-    store.append(spark.createDataFrame([(2, "b")], "id long, v string"))
-    with pytest.raises(Exception, match="another writer committed first"):
-        store.replace(rows, base=read)
-    assert sorted(r.id for r in store.read().collect()) == [1, 2]
-
-
 def test_product_totals_meet_the_catalogue_after_they_are_summed(spark):
     """One product on very many lines must not gather its lines in one task."""
     lines = spark.createDataFrame([(i % 5, i % 2, 2, 3.0, 6.0) for i in range(20)], "order_id long, product_id long, quantity long, unit_price double, total_price double")

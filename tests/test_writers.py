@@ -23,7 +23,7 @@ def test_month_partitions_round_trip(spark, tmp_path):
     store = write_partitioned(df, str(tmp_path / "orders"), "order_date", "month")
     back = store.read()
     assert sorted(r.order_id for r in back.collect()) == [1, 2, 3, 4]
-    jan = store.read(partitions=["2024-01-01"]).collect()
+    jan = store.read().where("order_date_month = DATE'2024-01-01'").collect()
     assert sorted(r.order_id for r in jan) == [1, 2]
     assert back.where(F.col("order_date").isNull()).first().order_date_month is None
 
