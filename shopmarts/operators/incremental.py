@@ -125,27 +125,33 @@ def arrived_orders(raw_orders: DataFrame, stored: DataFrame, since, settings: Se
     return differing(staging.stg_orders(raw_orders.join(ids, "order_id", "left_semi"), settings), stored, "order_id")
 
 
-def facts_to_renew(before: DataFrame, after: DataFrame, updates: DataFrame, raw_lines: DataFrame, since, facts: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """Orders of all buyers whose facts can have changed.
+def orders_to_renew(orders: DataFrame, changed: DataFrame, facts: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """All orders of buyers whose facts can have changed.
 
     One order changes the numbers of the buyer's others, so buyers are
-    renewed as a whole: those with new or restated orders (``updates``, held
-    ``before`` and ``after`` they were merged), with lines that arrived since,
-    or whose segment has moved.
+    renewed as a whole: those with an order among ``changed`` (``order_id``:
+    new, restated or with new lines), now or in the stored ``facts``, and
+    those whose segment has moved.
     """
-    ids = updates.select("order_id")
-    lines = raw_lines.where(F.col("ingested_at") >= F.lit(since)).select("order_id")
     described = facts.select("customer_id", "customer_segment", "acquisition_cohort").distinct()
     now = dim_customers.select(F.col("customer_id").alias("_id"), F.struct("customer_segment", "acquisition_cohort").alias("_now"))
     told = described.join(now, F.col("customer_id") == F.col("_id"), "left")
     moved = told.where(~(F.col("customer_segment").eqNullSafe(F.col("_now.customer_segment")) & F.col("acquisition_cohort").eqNullSafe(F.col("_now.acquisition_cohort"))))
-    buyers = (
-        before.join(ids, "order_id", "left_semi").select("customer_id")
-        .union(after.join(ids.union(lines), "order_id", "left_semi").select("customer_id"))
-        .union(moved.select("customer_id"))
-        .select(F.col("customer_id").alias("_buyer"))
-    )
-    return after.join(buyers, F.col("customer_id").eqNullSafe(F.col("_buyer")), "left_semi")
+    held = facts.join(changed, "order_id", "left_semi").select("customer_id")
+    buyers = orders.join(changed, "order_id", "left_semi").select("customer_id").union(held).union(moved.select("customer_id")).toDF("_buyer")
+    return orders.join(buyers, F.col("customer_id").eqNullSafe(F.col("_buyer")), "left_semi")
+
+
+def changed_facts(orders: DataFrame, items: DataFrame, products: DataFrame, facts: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Fact rows of the given orders that the stored ``facts`` lack or hold with other values."""
+    lines = items.join(orders.select("order_id"), "order_id", "left_semi")
+    return differing(order_ops.fct_orders(orders, lines, products, dim_customers), facts, "order_id")
+
+
+def changed_days(changed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Days that gain or lose something by ``changed`` facts; a restated order may leave one day for another."""
+    left = facts.join(changed.select("order_id"), "order_id", "left_semi")
+    return left.select("order_date").union(changed.select("order_date")).distinct().toDF("date")
 
 
 def renewed_days(facts: DataFrame, days: DataFrame, stored: DataFrame, settings: Settings) -> DataFrame:

@@ -197,28 +197,24 @@ def exact_refresh(spark: SparkSession, landing: Landing, settings: Settings, roo
     """
     wh, m = Warehouse(spark, root), Marts(spark, landing, settings)
     orders_table, facts, daily = (wh.table(name) for name in ("stg_orders", "fct_orders", "daily_sales_summary"))
-    before = orders_table.read()
-    updates = stored(incremental.arrived_orders(landing.orders, before, since, settings), "arrived_orders")
+    updates = stored(incremental.arrived_orders(landing.orders, orders_table.read(), since, settings), "arrived_orders")
     orders_table.merge(updates, "order_id", LAYOUTS["stg_orders"][1])
     m.use(stg_orders=orders_table.read())
     wh.table("dim_customers").replace(m.dim_customers, LAYOUTS["dim_customers"][1])
     m.use(dim_customers=wh.read("dim_customers"))
 
     held = facts.read()
-    renewed = stored(incremental.facts_to_renew(before, m.stg_orders, updates, landing.lines, since, held, m.dim_customers), "orders_to_renew")
-    lines = m.stg_order_items.join(renewed.select("order_id"), "order_id", "left_semi")
-    changed = stored(incremental.differing(orders.fct_orders(renewed, lines, m.stg_products, m.dim_customers), held, "order_id"), "changed_facts")
+    touched = updates.select("order_id").union(landing.lines.where(F.col("ingested_at") >= F.lit(since)).select("order_id"))
+    renewed = stored(incremental.orders_to_renew(m.stg_orders, touched, held, m.dim_customers), "orders_to_renew")
+    changed = stored(incremental.changed_facts(renewed, m.stg_order_items, m.stg_products, held, m.dim_customers), "changed_facts")
     facts.merge(changed, "order_id", LAYOUTS["fct_orders"][1])
-
-    # A restated order leaves one day and may join another.
-    left = held.join(changed.select("order_id"), "order_id", "left_semi")
-    days = stored(left.select("order_date").union(changed.select("order_date")).distinct().toDF("date"), "changed_days")
+    days = stored(incremental.changed_days(changed, held), "changed_days")
     figures = stored(incremental.renewed_days(facts.read(), days, daily.read(), settings), "renewed_days")
     rows = incremental.differing(figures, daily.read(), "date", aside=("last_updated_at", "profit_margin_percentage"))
     gone = daily.read().join(figures.select("date"), "date", "left_anti")
-    touched = [r[0] for r in rows.select("date").union(gone.select("date")).select(F.col("date").cast("string")).collect()]
-    if touched:
-        daily.overwrite(rows, touched, LAYOUTS["daily_sales_summary"][1])
+    dates = [r[0] for r in rows.select("date").union(gone.select("date")).select(F.col("date").cast("string")).collect()]
+    if dates:
+        daily.overwrite(rows, dates, LAYOUTS["daily_sales_summary"][1])
     return daily.read()
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmarts.sources.tables import StoredTable
-from shopmarts.streaming.common import epoch_id, run_to_end
+from shopmarts.streaming.common import distinct_rows, epoch_id, run_to_end
 
 LATENESS_US = 3600 * 1_000_000
 
@@ -55,7 +55,7 @@ def hourly_job_cost_stream(jobs_stream: DataFrame, open_windows: StoredTable, cl
     one hour, passes its end.  No later kept row can fall into an emitted
     window.  The largest event time is committed with the open windows.
     """
-    distinct = jobs_stream.dropDuplicates(["job_id"])
+    distinct = distinct_rows(jobs_stream, "job_id", "created_at")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         run_id = epoch_id(epoch)

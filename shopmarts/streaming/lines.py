@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopmarts.operators.validation import validate_lines
 from shopmarts.sources.tables import StoredTable
-from shopmarts.streaming.common import epoch_id, run_to_end
+from shopmarts.streaming.common import distinct_rows, epoch_id, run_to_end
 
 
 def validated_lines_stream(
@@ -20,13 +20,12 @@ def validated_lines_stream(
 ):
     """Route each line to ``clean`` or to ``quarantine`` (with its first failed rule).
 
-    Copies across batches are dropped by streaming de-duplication on
-    ``order_item_id`` (its keys live in the checkpointed state store).
+    Copies are dropped by streaming de-duplication on ``order_item_id``.
     ``known_orders`` is the order table a line is checked against; passing
     the complete order table keeps a line that arrives before its order out
     of quarantine.
     """
-    first_seen = lines_stream.dropDuplicates(["order_item_id"])
+    first_seen = distinct_rows(lines_stream, "order_item_id", "ingested_at")
     columns = list(lines_stream.columns)
 
     def handle(batch: DataFrame, epoch: int) -> None:
