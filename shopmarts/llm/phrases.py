@@ -90,15 +90,29 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """``lang``, ``word``, ``key`` and ``n``, its occurrences, for every word of every language."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text"):
                 w = tokens(part)
                 _, first, n = np.unique(w.key, return_index=True, return_counts=True)
                 size = (w.end - w.start)[first]
                 at = np.repeat(w.start[first] - np.cumsum(size) + size, size) + np.arange(size.sum())
                 bounds = np.concatenate([[0], np.cumsum(size)]).astype(np.int32)
                 word = pa.StringArray.from_buffers(len(first), pa.py_buffer(bounds), pa.py_buffer(w.data[at]))
-                yield pa.record_batch([part.column("lang").take(pa.array(w.doc[first])), word, pa.array(w.key[first].view(np.int64)), pa.array(n)], names=["lang", "word", "key", "n"])
+                held.append((part.column("lang").take(pa.array(w.doc[first])), word, w.key[first], n))
+                rows += len(first)
+                if rows >= BATCH_WORDS:
+                    yield merged(held)
+                    held, rows = [], 0
+        if held:
+            yield merged(held)
+
+    def merged(held: list[tuple]) -> pa.RecordBatch:
+        lang, word, key, n = zip(*held)
+        key, first, same = np.unique(np.concatenate(key), return_index=True, return_inverse=True)
+        total = np.bincount(same, np.concatenate(n), len(key)).astype(np.int64)
+        texts = [pa.concat_arrays(column).take(pa.array(first)) for column in (lang, word)]
+        return pa.record_batch([*texts, pa.array(key.view(np.int64)), pa.array(total)], names=["lang", "word", "key", "n"])
 
     return docs.mapInArrow(count, "lang string, word string, key long, n long").groupBy("lang", "word", "key").agg(F.sum("n").alias("n"))
 
