@@ -1,12 +1,12 @@
 """Mix sources to target weights by weighted fair queueing.
 
 Every source is a queue of its shuffled documents, which may pass twice.  A
-document's virtual time is the words its queue sends before it, divided by the
-source's target.  All queues run at the same virtual speed, so sorting by
-virtual time interleaves the sources in the asked proportions at every point
+document's virtual finish time is the words its queue has sent with it, divided
+by the source's target.  All queues run at the same virtual speed, so sorting
+by finish time interleaves the sources in the asked proportions at every point
 of the mix.  The targets add up to the word budget, so the budget is used up
 at virtual time 1: what starts later is cut off, and a document under way at
-that moment gives only its first words.
+that moment gives only its first words and finishes then.
 """
 
 from __future__ import annotations
@@ -16,9 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopmarts.llm.columns import unused_prefix
+
 WORD = r"[^\x20\x09-\x0D]+"
-#: Parts of a source's shuffled queue; each is summed and ordered on its own.
-PARTS = 4096
+#: A source's shuffled queue has parts, each summed and ordered on its own: so many at least, and more where they would hold more documents than this.
+PARTS, PART_DOCS = 4096, 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, passes: int = 2) -> DataFrame:
@@ -51,50 +53,58 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1
 
     It holds ``size`` (words), ``source_size``, the source's ``target``,
     ``taken`` (words taken over all passes) and ``turns``: for each pass that
-    takes the document, its virtual ``time`` and ``words`` taken.
+    takes the document, its virtual finish ``time`` and ``words`` taken.
 
     Documents without words are never taken; a null source is a source of its
     own; the order within a source depends only on ids and texts, so reruns
     agree; repeated rows are documents of their own; an empty table stays empty.
     """
-    turn = F.xxhash64(F.lit(seed), "doc_id", F.crc32(F.encode("text", "utf-8")))
+    p = unused_prefix(docs)
+    size, turn, part, queue, before, state = (F.col(p + name) for name in ("size", "turn", "part", "queue", "before", "state"))
+    parts_wanted = max(PARTS, -(-docs.count() // PART_DOCS))
+    by_chance = F.xxhash64(F.lit(seed), "doc_id", F.crc32(F.encode("text", "utf-8")))
     held = docs.withColumns({
-        "_size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
-        "_turn": turn,
-        "_part": F.pmod(turn, F.lit(PARTS)),
-        "_queue": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")),
+        f"{p}size": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+        f"{p}turn": by_chance,
+        f"{p}part": F.pmod(by_chance, F.lit(parts_wanted)),
+        f"{p}queue": _queue(F.col("source")),
     })
     # The queues' parts are summed before anything is shuffled; their start is the sum of earlier parts.
-    parts = held.groupBy("_queue", "_part").agg(F.first("source").alias("source"), F.sum("_size").alias("size"))
+    parts = held.groupBy(queue, part).agg(F.first("source").alias("source"), F.sum(size).alias("size"))
     targets = source_targets(parts.select("source", "size"), weights, budget, passes)
-    targets = targets.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_queue"), "source_size", "target")
-    earlier = Window.partitionBy("_queue").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("_queue", "_part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
-    starts = starts.join(targets, "_queue").select("_queue", "_part", F.struct("start", "source_size", "target").alias("_state"))
+    targets = targets.select(_queue(F.col("source")).alias(f"{p}queue"), "source_size", "target")
+    earlier = Window.partitionBy(queue).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select(queue, part, F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    starts = starts.join(targets, f"{p}queue").select(queue, part, F.struct("start", "source_size", "target").alias(f"{p}state"))
 
-    within = Window.partitionBy("_queue", "_part").orderBy("_turn", "doc_id", "_size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = held.withColumn("_before", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(starts, ["_queue", "_part"])
-    q = F.col("_state")
+    within = Window.partitionBy(queue, part).orderBy(turn, "doc_id", size).rowsBetween(Window.unboundedPreceding, -1)
+    placed = held.withColumn(f"{p}before", F.coalesce(F.sum(size).over(within), F.lit(0))).join(starts, [f"{p}queue", f"{p}part"])
 
     def turn_of(one: Column) -> Column:
-        sent = q["start"] + F.col("_before") + one * q["source_size"]
-        words = F.greatest(F.lit(0), F.least(F.col("_size"), F.round(q["target"]).cast("long") - sent))
-        return F.struct(F.try_divide(sent.cast("double"), q["target"]).alias("time"), words.alias("words"))
+        sent = state["start"] + before + one * state["source_size"]
+        words = F.greatest(F.lit(0), F.least(size, F.round(state["target"]).cast("long") - sent))
+        return F.struct(F.try_divide((sent + words).cast("double"), state["target"]).alias("time"), words.alias("words"))
 
     turns = F.filter(F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), turn_of), lambda t: t["words"] > 0)
     taken = F.aggregate(turns, F.lit(0).cast("long"), lambda total, t: total + t["words"])
-    mixed = F.struct(F.col("_size").alias("size"), q["source_size"].alias("source_size"), q["target"].alias("target"), taken.alias("taken"), turns.alias("turns"))
+    mixed = F.struct(size.alias("size"), state["source_size"].alias("source_size"), state["target"].alias("target"), taken.alias("taken"), turns.alias("turns"))
     return placed.select(*(F.col(f"`{c}`") for c in docs.columns if c != into), mixed.alias(into))
 
 
+def _queue(source: Column) -> Column:
+    """A key that joins: a null source has one too."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
 def in_order(mixed: DataFrame, into: str = "mix") -> DataFrame:
-    """The mix itself: one row per document and pass, sorted by virtual time over all partitions.
+    """The mix itself: one row per document and pass, sorted by virtual finish time over all partitions.
 
     Of a document that the budget cuts, only the words taken remain.
     """
-    rows = mixed.withColumn("_turn", F.explode(f"{into}.turns"))
+    p = unused_prefix(mixed)
+    rows = mixed.withColumn(f"{p}turn", F.explode(f"{into}.turns"))
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    cut = F.array_join(F.slice(words, 1, F.col("_turn.words").cast("int")), "")
-    rows = rows.withColumn("text", F.when(F.col("_turn.words") < F.col(f"{into}.size"), cut).otherwise(F.col("text")))
-    rows = rows.repartitionByRange("_turn.time", "doc_id").sortWithinPartitions("_turn.time", "doc_id")
-    return rows.drop("_turn", into)
+    cut = F.array_join(F.slice(words, 1, F.col(f"{p}turn.words").cast("int")), "")
+    rows = rows.withColumn("text", F.when(F.col(f"{p}turn.words") < F.col(f"{into}.size"), cut).otherwise(F.col("text")))
+    rows = rows.repartitionByRange(f"{p}turn.time", "doc_id").sortWithinPartitions(f"{p}turn.time", "doc_id")
+    return rows.drop(f"{p}turn", into)

@@ -46,3 +46,24 @@ def test_order_interleaves_sources_and_cuts_the_last_document(spark):
     half = Counter(r.source for r in rows[: len(rows) // 2])
     whole = Counter(r.source for r in rows)
     assert all(abs(2 * half[s] - whole[s]) <= 8 for s in whole)
+
+
+def test_columns_with_clashing_names_stay(spark):
+    names = ("_size", "_turn", "_part", "_queue", "_before", "_state")
+    docs = documents(spark, ["a b c", "d e", "f"])
+    for n, name in enumerate(names):
+        docs = docs.withColumn(name, docs.doc_id * 10 + n)
+    mixed = mixing.mix(docs)
+    for rows in (mixed.collect(), mixing.in_order(mixed).collect()):
+        assert rows and all(r[name] == r.doc_id * 10 + n for r in rows for n, name in enumerate(names))
+
+
+def test_finish_times(spark):
+    mixed = mixing.mix(documents(spark, ["w " * (i + 1) for i in range(50)], sources=["a", "b"] * 25)).collect()
+    for source in ("a", "b"):
+        turns = sorted((t["time"], t["words"]) for r in mixed if r.source == source for t in r.mix["turns"])
+        target, sent = next(r.mix["target"] for r in mixed if r.source == source), 0
+        for time, words in turns:
+            sent += words
+            assert math.isclose(time, sent / target)
+        assert abs(turns[-1][0] - 1) <= 1 / target
