@@ -2,14 +2,18 @@
 
 Payloads are stored compressed inside plain records, so a reader goes from
 header to header by length and decompresses only the payloads it wants.
+Archives of others may be compressed as a whole (``.warc.gz``); they are read
+in one stream, and unwanted payloads are neither kept nor decoded.
 """
 
 from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
@@ -25,6 +29,8 @@ from pyspark.sql.types import StructType
 from shopmarts.llm.storage import new_folder, opened, stored
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Where a job's list of finished archives is, if it wrote one; other archives beside it don't count.
+FINISHED = "finished.txt"
 SCHEMA = "file string, type string, record_id string, target_uri string, payload_digest string, refers_to string, payload_length long, payload binary"
 
 #: Column: the header it comes from.
@@ -86,7 +92,7 @@ def write_archives(pages: DataFrame, revisit_bytes: int = 0, date: str | None =
         name, file, n = f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc", None, 0
         for batch in batches:
             for page_id, url, html, first in zip(*(batch.column(i) for i in range(4))):
-                file = file or opened(f"{folder}/{name}.part", "w")
+                file = file or opened(f"{folder}/{name}", "w")
                 page_id, first = page_id.as_py(), first.as_py()
                 again = page_id is not None and first is not None and page_id != first
                 kind, refers_to = ("revisit", page_record(first)) if again else ("response", None)
@@ -96,14 +102,47 @@ def write_archives(pages: DataFrame, revisit_bytes: int = 0, date: str | None =
             file.close()
             yield pa.RecordBatch.from_pylist([{"file": name, "records": n}])
 
-    # A task that runs again writes another file; only those of finished tasks get their final name.
+    # A task that runs again writes another file; only those of finished tasks are listed.
     written = joined.select("page_id", "url", "html", "first_id").mapInArrow(write, "file string, records long")
-    files, path = fs.FileSystem.from_uri(folder)
-    for row in stored(written, "archive_list").select("file").toLocalIterator():
-        files.move(f"{path}/{row.file}.part", f"{path}/{row.file}")
+    with opened(f"{folder}/{FINISHED}", "w") as listed:
+        for row in stored(written, "archive_list").select("file").toLocalIterator():
+            listed.write(f"{row.file}\n".encode())
     return folder
 
 
+def payload_of(http: bytes, body: bytes, digest_given: str | None) -> bytes:
+    """The payload of an HTTP message: chunks joined, gzip undone.
+
+    ``digest_given`` is a bare base32 SHA-1, if any; most archives state that of
+    the bytes as stored, some that of the chunks joined or of the decoded
+    payload, so one of the three must fit.  A body that only claims to be
+    chunked or compressed stays as it is.
+    """
+    forms, head = [body], http.lower()
+    if re.search(rb"\ntransfer-encoding:[^\r\n]*chunked", head):
+        forms.append(joined_chunks(body))
+    if re.search(rb"\ncontent-encoding:[^\r\n]*gzip", head):
+        try:
+            forms.append(gzip.decompress(forms[-1]))
+        except (OSError, EOFError, zlib.error):
+            pass
+    if digest_given and len(digest_given) == 32 and digest_given.upper() not in map(digest, forms):
+        raise ValueError(f"payload doesn't match its digest {digest_given}")
+    return forms[-1]
+
+
+def joined_chunks(body: bytes) -> bytes:
+    """The content of an HTTP body sent in chunks; a body that isn't stays as it is."""
+    at, chunks = 0, []
+    while size := re.compile(rb"([0-9A-Fa-f]+)[^\r\n]*\r\n").match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(chunks)
+        chunks.append(body[size.end() : size.end() + length])
+        at = size.end() + length + 2
+    return body
+
+
 def read_records(file, wanted: dict[str, frozenset], payloads: bool) -> Iterator[dict]:
     """Records of an open archive whose headers have the ``wanted`` values.
 
@@ -111,6 +150,8 @@ def read_records(file, wanted: dict[str, frozenset], payloads: bool) -> Iterator
     isn't asked for, is passed over by its length.
     """
     source = io.BufferedReader(file, 1 << 18)
+    if source.peek(2)[:2] == b"\x1f\x8b":
+        source = gzip.GzipFile(fileobj=source)
     while line := source.readline():
         if not line.startswith(b"WARC/"):
             continue
@@ -127,10 +168,8 @@ def read_records(file, wanted: dict[str, frozenset], payloads: bool) -> Iterator
         row["payload_length"] = int(head["x-payload-length"]) if "x-payload-length" in head else None
         if payloads and row["type"] != "revisit":
             http, _, body = source.read(size).partition(b"\r\n\r\n") if "http" in head.get("content-type", "") else (b"", b"", source.read(size))
-            row["payload"] = zlib.decompress(body, wbits=47) if b"content-encoding: gzip" in http.lower() else body
+            row["payload"] = payload_of(http, body, row["payload_digest"])
             row["payload_length"] = len(row["payload"])
-            if row["payload_digest"] and len(row["payload_digest"]) == 32 and digest(row["payload"]) != row["payload_digest"]:
-                raise ValueError(f"payload of {row['record_id']} doesn't match its digest")
         else:
             source.seek(size, io.SEEK_CUR)
         yield row
@@ -160,8 +199,12 @@ class WarcReader(DataSourceReader):
     def partitions(self) -> list[Archives]:
         files, path = fs.FileSystem.from_uri(self.folder)
         found = files.get_file_info(fs.FileSelector(path))
+        if any(i.base_name == FINISHED for i in found):
+            with opened(f"{self.folder}/{FINISHED}") as listed:
+                finished = set(listed.read().decode().split())
+            found = [i for i in found if i.base_name in finished]
         groups, held = [], 0
-        for info in sorted((i for i in found if i.path.endswith(".warc")), key=lambda i: i.path):
+        for info in sorted((i for i in found if i.path.endswith((".warc", ".warc.gz"))), key=lambda i: i.path):
             if not groups or held + info.size > self.task_bytes:
                 groups.append([])
                 held = 0
