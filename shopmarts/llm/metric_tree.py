@@ -54,6 +54,8 @@ def _split(points: np.ndarray, entries: int) -> list[np.ndarray]:
 
 def build_pages(ids: np.ndarray, vectors: np.ndarray, lifted: np.ndarray, entries: int = PAGE_ENTRIES) -> list[dict]:
     """All pages of one tree, parents before children."""
+    # Vectors take 4 bytes a component where that is enough for all of the tree.
+    stored_as = "<i4" if np.abs(vectors).max(initial=0) < 1 << 31 else "<i8"
     pages: list[dict] = []
     todo = [(np.arange(len(ids)), -1)]
     while todo:
@@ -67,7 +69,7 @@ def build_pages(ids: np.ndarray, vectors: np.ndarray, lifted: np.ndarray, entrie
         pages.append(page)
         if page["leaf"]:
             order = np.argsort(distance, kind="stable")
-            page |= {"vec_ids": ids[at[order]], "distances": distance[order], "vectors": vectors[at[order]].astype("<i4").tobytes()}
+            page |= {"vec_ids": ids[at[order]], "distances": distance[order], "vectors": vectors[at[order]].astype(stored_as).tobytes()}
         else:
             todo += [(at[g], page["page"]) for g in _split(points, entries)]
     return pages
@@ -76,7 +78,10 @@ def build_pages(ids: np.ndarray, vectors: np.ndarray, lifted: np.ndarray, entrie
 class Tree:
     """One tree read back from its pages."""
 
-    def __init__(self, pages: list[dict]):
+    def __init__(self, pages: list[dict], top_norm: float):
+        # Doubles multiply faster, but hold products only up to 2^53; beyond, 64-bit integers do.
+        exact = top_norm < 1 << 52
+        self.whole = np.float64 if exact else np.int64
         self.pages = {p["page"]: p for p in pages}
         self.children: dict[int, list[int]] = {}
         for p in pages:
@@ -84,7 +89,8 @@ class Tree:
             p["centre"] = np.asarray(p["centre"])
             if p["leaf"]:
                 p["vec_ids"], p["distances"] = np.asarray(p["vec_ids"]), np.asarray(p["distances"])
-                p["vectors"] = np.frombuffer(p["vectors"], "<i4").reshape(len(p["vec_ids"]), -1).astype(np.float64)
+                width = len(p["vectors"]) // (len(p["vec_ids"]) * (len(p["centre"]) - 1))
+                p["vectors"] = np.frombuffer(p["vectors"], f"<i{width}").reshape(len(p["vec_ids"]), -1).astype(np.float64 if exact else np.int64)
         self.routes = {
             parent: (np.stack([self.pages[c]["centre"] for c in kids]), np.array([self.pages[c]["radius"] for c in kids]), np.array([self.pages[c]["parent_distance"] for c in kids]))
             for parent, kids in self.children.items()
@@ -93,8 +99,8 @@ class Tree:
 
     def search(self, query_id: int, query: np.ndarray, k: int, top_norm: float) -> list[tuple[int, int]]:
         """The ``k`` best (score, id) other than the query's own: highest score first, ties by id."""
-        point = np.append(query, 0.0)
-        square = float(query @ query) + top_norm
+        point, query = np.append(query, 0.0).astype(np.float64), query.astype(self.whole)
+        square = float(point @ point) + top_norm
         slack = 1e-6 * (1 + np.sqrt(square))
         scores, ids, reach = np.empty(0, np.int64), np.empty(0, np.int64), np.inf
         centres, radii, _ = self.routes[-1]
@@ -106,7 +112,7 @@ class Tree:
             if page["leaf"]:
                 # |d - stored distance| is a lower bound on the true distance.
                 near = slice(*np.searchsorted(page["distances"], [d - reach - slack, d + reach + slack]))
-                found, score = page["vec_ids"][near], np.rint(page["vectors"][near] @ query).astype(np.int64)
+                found, score = page["vec_ids"][near], (page["vectors"][near] @ query).astype(np.int64)
                 self.computed += len(found)
                 ids, scores = np.append(ids, found[found != query_id]), np.append(scores, score[found != query_id])
                 order = np.lexsort((ids, -scores))[:k]
@@ -124,14 +130,14 @@ class Tree:
 
 
 def quantised(embeddings: DataFrame, scale: int = 1024, vector: str = "embedding") -> DataFrame:
-    """``vec_id`` and ``vector``, each component x as floor(scale * x).
+    """``vec_id`` and ``vector``, each component x as floor(scale * x) in 64 bits, which products must fit as well.
 
     Vectors that are null, empty or hold a null or non-finite component are left out, as are rows without id.
     """
     x = F.transform(vector, lambda v: v.cast("double"))
     whole = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     kept = embeddings.filter(F.col("vec_id").isNotNull() & (F.size(vector) > 0) & F.coalesce(whole, F.lit(False)))
-    return kept.select("vec_id", F.transform(x, lambda v: F.floor(scale * v).cast("int")).alias("vector"))
+    return kept.select("vec_id", F.transform(x, lambda v: F.floor(scale * v)).alias("vector"))
 
 
 def build_trees(vectors: DataFrame, tree_vectors: int = TREE_VECTORS) -> DataFrame:
@@ -139,15 +145,16 @@ def build_trees(vectors: DataFrame, tree_vectors: int = TREE_VECTORS) -> DataFra
 
     Trees are dealt by a hash of id and place, so equal vectors and repeated ids spread evenly.
     """
-    total = vectors.agg(F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0).cast("long"), lambda a, v: a + v.cast("long") * v)).alias("norm")).first()
+    total = vectors.agg(F.count("*").alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda a, v: a + v.cast("double") * v)).alias("norm")).first()
     trees, norm = max(1, -(-total.n // tree_vectors)), float(total.norm or 0)
     schema = pa.schema([("tree", pa.int64()), ("page", pa.int64()), ("parent", pa.int64()), ("leaf", pa.bool_()), ("centre", pa.list_(pa.float64())), ("radius", pa.float64()), ("parent_distance", pa.float64()), ("vec_ids", pa.list_(pa.int64())), ("distances", pa.list_(pa.float64())), ("vectors", pa.binary())])
 
     def build(key: tuple, table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        x = _matrix(table["vector"].chunk(0)).astype(np.float64)
+        whole = _matrix(table["vector"].chunk(0))
+        x = whole.astype(np.float64)
         lifted = np.column_stack([x, np.sqrt(np.maximum(0, norm - (x**2).sum(1)))])
-        pages = build_pages(table["vec_id"].to_numpy(), x, lifted)
+        pages = build_pages(table["vec_id"].to_numpy(), whole, lifted)
         return pa.Table.from_pylist([{"tree": key[0].as_py(), **p} for p in pages], schema)
 
     # Vectors of different length never meet: each length has trees of its own.
@@ -176,11 +183,11 @@ def search_trees(trees: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame
         out = []
         if len(left) and len(right):
             pages = left.to_pylist()
-            tree, norm = Tree(pages), pages[0]["top_norm"]
+            tree, norm = Tree(pages, pages[0]["top_norm"]), pages[0]["top_norm"]
             for q in right.select(["query_id", "vector"]).to_pylist():
                 if len(q["vector"]) + 1 != len(pages[0]["centre"]):
                     continue
-                out += [{"query_id": q["query_id"], "vec_id": v, "score": s} for s, v in tree.search(q["query_id"], np.array(q["vector"], np.float64), k, norm)]
+                out += [{"query_id": q["query_id"], "vec_id": v, "score": s} for s, v in tree.search(q["query_id"], np.array(q["vector"], np.int64), k, norm)]
         return pa.Table.from_pylist(out, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]))
 
     found = paged.groupBy("tree", "block").cogroup(sent.groupBy("sent_tree", "sent_block")).applyInArrow(search, "query_id long, vec_id long, score long")

@@ -35,12 +35,20 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert sorted(map(tuple, found.collect())) == plain(rows, lambda i: i % 7 == 0)
 
 
+def test_large_components_stay_exact(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, [float(rng.choice([-1, 1]) * (2**21 + rng.integers(0, 4))), float(rng.integers(0, 9))]) for i in range(300)]
+    vectors = stored(metric_tree.quantised(spark.createDataFrame(rows, "vec_id long, embedding array<double>")), "vectors")
+    found = metric_tree.search_trees(stored(metric_tree.build_trees(vectors), "trees"), vectors.filter("vec_id % 20 = 0"))
+    assert sorted(map(tuple, found.collect())) == plain(rows, lambda i: i % 20 == 0)
+
+
 def test_bounds_save_computations():
     rng = np.random.default_rng(4)
     x = np.rint(rng.normal(0, 900, (40, 1, 4)) + rng.normal(0, 20, (40, 100, 4))).reshape(-1, 4)
     norm = float((x**2).sum(1).max())
     lifted = np.column_stack([x, np.sqrt(norm - (x**2).sum(1))])
-    tree = metric_tree.Tree(metric_tree.build_pages(np.arange(len(x)), x, lifted, entries=32))
+    tree = metric_tree.Tree(metric_tree.build_pages(np.arange(len(x)), x, lifted, entries=32), norm)
     for q in range(20):
         best = sorted((-int(x[q] @ y), i) for i, y in enumerate(x) if i != q)[:5]
         assert tree.search(q, x[q], 5, norm) == [(-s, i) for s, i in best]
