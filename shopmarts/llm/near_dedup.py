@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, BooleanType, LongType, StructField, StructType
 
+from shopmarts.llm.columns import unused_prefix
 from shopmarts.llm.components import components
 from shopmarts.llm.storage import stored
 from shopmarts.llm.text import LOWER, Texts, mix, slices, texts, windows, words
@@ -331,8 +332,12 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     Texts without words all stay.  Of rows with equal id and text, one stays.
     """
     judged = near_duplicates(docs, percent)
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
-    one = judged.filter("group_key is not null").groupBy("group_key").agg(first.alias("_row_key")).select("_row_key")
-    wordless = judged.filter("group_key is null").select(F.col("row_key").alias("_row_key"))
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(stored(one.union(wordless), "kept_documents"), "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
+    # Rows are told apart by id and hash together: among very many rows, hashes alone would meet.
+    p = unused_prefix(docs)
+    doc_id, row_key = f"{p}doc_id", f"{p}row_key"
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    one = judged.filter("group_key is not null").groupBy("group_key").agg(first).select("first.doc_id", "first.row_key")
+    kept = stored(one.union(judged.filter("group_key is null").select("doc_id", "row_key")), "kept_documents").toDF(doc_id, row_key)
+    keyed = docs.withColumn(f"{p}key", F.xxhash64("doc_id", "text"))
+    same = (keyed[f"{p}key"] == kept[row_key]) & keyed["doc_id"].eqNullSafe(kept[doc_id])
+    return keyed.join(kept, same, "left_semi").dropDuplicates(["doc_id", f"{p}key"]).drop(f"{p}key")

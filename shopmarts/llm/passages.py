@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from shopmarts.llm.columns import unused_prefix
 from shopmarts.llm.storage import stored
 from shopmarts.llm.text import Words, mix, slices, texts, windows, words
 
@@ -164,7 +165,10 @@ def cut_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     A document of which no word is left goes; other columns stay as they are.
     """
-    cuts = found.groupBy("row_key").agg(F.sort_array(F.collect_set(F.struct("start", "n_words"))).alias("_cuts")).withColumnRenamed("row_key", "_row_key")
-    marked = docs.withColumn("_row_key", F.xxhash64("doc_id", "text")).join(stored(cuts, "passages"), "_row_key", "left")
-    cut = marked.withColumn("text", without("text", "_cuts"))
-    return cut.filter(F.col("_cuts").isNull() | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]"))).select(*docs.columns)
+    p = unused_prefix(docs)
+    cuts = found.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set(F.struct("start", "n_words"))).alias("cuts"))
+    cuts = stored(cuts, "passages").toDF(f"{p}doc_id", f"{p}row_key", f"{p}cuts")
+    keyed = docs.withColumn(f"{p}key", F.xxhash64("doc_id", "text"))
+    same = (keyed[f"{p}key"] == cuts[f"{p}row_key"]) & keyed["doc_id"].eqNullSafe(cuts[f"{p}doc_id"])
+    cut = keyed.join(cuts, same, "left").withColumn("text", without("text", f"{p}cuts"))
+    return cut.filter(F.col(f"{p}cuts").isNull() | F.regexp_like("text", F.lit(r"[^\x20\x09-\x0D]"))).select(*(F.col(f"`{c}`") for c in docs.columns))

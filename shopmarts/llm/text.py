@@ -16,7 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 256 << 10
-SLICE_ROWS = 1 << 16
+#: Numbers of texts and the one after the last fit 16 bits.
+SLICE_ROWS = (1 << 16) - 1
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)

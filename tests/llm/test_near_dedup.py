@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from shopmarts.llm import near_dedup
+from shopmarts.llm.text import slices
 from tests.llm.brute import near_groups, shingles
 from tests.llm.conftest import documents, table
 
@@ -85,3 +86,16 @@ def test_similar_pairs_survive_every_look():
     assert (matches >= least).all(1).mean() > 0.999
     unlike = np.cumsum(rng.random((2000, near_dedup.HASHES)) < 0.4, 1)[:, near_dedup.BATCH - 1 :: near_dedup.BATCH]
     assert (unlike >= least).all(1).mean() < 0.01
+
+
+def test_many_short_texts_in_one_batch():
+    batch = pa.record_batch([pa.array(["w"] * (1 << 16) + ["a b"])], names=["text"])
+    for part in slices(batch, "text"):
+        sets, first = near_dedup.shingle_sets(part.column(0))
+        assert len(sets) == part.num_rows and (np.diff(first) == 1).all()
+
+
+def test_columns_with_clashing_names_stay_when_copies_go(spark):
+    docs = documents(spark, ["a b c d e f", "A b c d e f", None, None], [1, 2, None, None]).selectExpr("*", "7 as _row_key", "8 as _key")
+    rows = near_dedup.drop_near_duplicates(docs).collect()
+    assert sorted((r.doc_id or 0, r._row_key, r._key) for r in rows) == [(0, 7, 8), (1, 7, 8)]

@@ -103,3 +103,10 @@ def test_cutting_leaves_the_rest_as_it_was(spark):
 def test_whole_table(spark, small):
     rows = table(spark, small, "documents").select("doc_id", "text").orderBy("doc_id").collect()
     check(spark, [r.text for r in rows], [r.doc_id for r in rows])
+
+
+def test_columns_with_clashing_names_stay(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = documents(spark, [passage, f"new {passage} end"]).selectExpr("*", "doc_id + 5 as _cuts", "doc_id + 6 as _row_key", "doc_id + 7 as _key")
+    rows = passages.cut_passages(docs, passages.repeated_passages(docs)).orderBy("doc_id").collect()
+    assert [(r.text, r._cuts, r._row_key, r._key) for r in rows] == [(passage, 5, 6, 7), ("new end", 6, 7, 8)]
