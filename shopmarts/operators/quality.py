@@ -7,9 +7,9 @@ count, computed by Spark so only counts reach the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,8 +90,33 @@ def source_tests(customers: DataFrame, orders: DataFrame, lines: DataFrame, prod
     return with_status(_union(frames))
 
 
-def mart_tests(customer_segments: DataFrame, product_performance: DataFrame, cohort_analysis: DataFrame, daily: DataFrame, fct: DataFrame, dim_customers: DataFrame) -> DataFrame:
-    """The declared and hand-written tests of the built marts."""
+def row_checks() -> dict[str, dict[str, Column]]:
+    """Per mart, the tests that look at one row at a time, as conditions that no row should meet.
+
+    A build counts these while it writes the tables.
+    """
+    rate = F.col("retention_rate")
+    return {
+        "customer_segments": {f"not_null_customer_segments_{c}": F.col(c).isNull() for c in ("customer_count", "total_revenue")},
+        "product_performance": {"not_null_product_performance_category": F.col("category").isNull()},
+        "cohort_analysis": {
+            "not_null_cohort_analysis_acquisition_cohort": F.col("acquisition_cohort").isNull(),
+            "not_null_cohort_analysis_retention_rate": rate.isNull(),
+            "between_cohort_analysis_retention_rate": rate.isNotNull() & ~rate.between(0, 100),
+        },
+        "daily_sales_summary": {f"not_null_daily_sales_summary_{c}": F.col(c).isNull() for c in ("date", "total_revenue")},
+        "fct_orders": {"revenue_positive": F.col("total_amount") <= 0},
+    }
+
+
+def mart_tests(
+    customer_segments: DataFrame, product_performance: DataFrame, cohort_analysis: DataFrame, daily: DataFrame, fct: DataFrame, dim_customers: DataFrame, counted: Mapping[str, int] | None = None
+) -> DataFrame:
+    """The declared and hand-written tests of the built marts.
+
+    ``counted`` has failures known from writing the tables; those tests read nothing.
+    """
+    counted = counted or {}
     spark = fct.sparkSession
     type_ok = daily.schema["total_revenue"].dataType == T.DoubleType()
     frames = [
@@ -102,19 +127,15 @@ def mart_tests(customer_segments: DataFrame, product_performance: DataFrame, coh
         _failure_row(
             "accepted_values_product_performance_abc_class", check_accepted_values(product_performance, "abc_class", S.ABC_CLASSES)
         ),
-        _failure_row("not_null_customer_segments_customer_count", check_not_null(customer_segments, "customer_count")),
-        _failure_row("not_null_customer_segments_total_revenue", check_not_null(customer_segments, "total_revenue")),
-        _failure_row("not_null_product_performance_category", check_not_null(product_performance, "category")),
-        _failure_row("not_null_cohort_analysis_acquisition_cohort", check_not_null(cohort_analysis, "acquisition_cohort")),
-        _failure_row("not_null_cohort_analysis_retention_rate", check_not_null(cohort_analysis, "retention_rate")),
-        _failure_row("not_null_daily_sales_summary_date", check_not_null(daily, "date")),
-        _failure_row("not_null_daily_sales_summary_total_revenue", check_not_null(daily, "total_revenue")),
         _failure_row("unique_daily_sales_summary_date", check_unique(daily, "date")),
-        _failure_row("between_cohort_analysis_retention_rate", check_between(cohort_analysis, "retention_rate", 0, 100)),
         spark.createDataFrame([("type_daily_sales_summary_total_revenue", 0 if type_ok else 1)], "test_name string, failures bigint"),
-        _failure_row("revenue_positive", check_revenue_positive(fct)),
         _failure_row("segment_distribution", missing_segments_of(dim_customers)),
     ]
+    tables = {"customer_segments": customer_segments, "product_performance": product_performance, "cohort_analysis": cohort_analysis, "daily_sales_summary": daily, "fct_orders": fct}
+    checks = [(name, tables[table].where(broken)) for table, tests in row_checks().items() for name, broken in tests.items()]
+    frames += [_failure_row(name, rows) for name, rows in checks if name not in counted]
+    if counted:
+        frames.append(spark.createDataFrame(list(counted.items()), "test_name string, failures bigint"))
     return with_status(_union(frames))
 
 

@@ -94,7 +94,7 @@ class _Run:
         return self.wh.read(name)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
-        self.wh.table(name).replace(df, LAYOUTS[name][1], run_id=self.run_id)
+        self.wh.table(name).replace(df, LAYOUTS[name][1], run_id=self.run_id, checks=quality.row_checks().get(name))
         return self._after(name)
 
     def merge(self, name: str, build_updates, key: str) -> DataFrame:
@@ -236,6 +236,8 @@ def repair_orders(spark: SparkSession, landing: Landing, settings: Settings, roo
 
 
 def _store_mart_tests(wh: Warehouse, run_id: str) -> None:
+    """Store the marts' test results; what was counted while whole tables were written isn't counted again."""
+    counted = {name: n for table in quality.row_checks() for name, n in wh.table(table).failures().items()}
     results = quality.mart_tests(
         wh.read("customer_segments"),
         wh.read("product_performance"),
@@ -243,6 +245,7 @@ def _store_mart_tests(wh: Warehouse, run_id: str) -> None:
         wh.read("daily_sales_summary"),
         wh.read("fct_orders"),
         wh.read("dim_customers"),
+        counted,
     )
     wh.test_results("mart_tests").replace(results, run_id=run_id)
 

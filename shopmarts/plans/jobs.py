@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmarts.operators import cohorts, customers, landing_profile, monitoring, orders, products, quality, validation
+from shopmarts.operators import cohorts, customers, landing_profile, monitoring, orders, products, quality, sketches, validation
 from shopmarts.operators.calendar import date_spines
 from shopmarts.operators.calendar import dim_date_for_orders as order_calendar
 from shopmarts.plans.layouts import LAYOUTS
@@ -22,7 +22,7 @@ from shopmarts.settings import Settings
 from shopmarts.sources.landing import Landing, read_landing, table_path
 from shopmarts.sources.schemas import LANDING_SCHEMAS
 from shopmarts.sources.tables import StoredTable
-from shopmarts.sources.workspace import new_run_dir
+from shopmarts.sources.workspace import new_run_dir, stored
 
 
 def session(spark: SparkSession) -> SparkSession:
@@ -122,6 +122,14 @@ def monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.monthly_sales_summary(marts(spark, source_dir).fct_orders)
 
 
+def buyers_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, approximate distinct buyers and quartiles of order values per month, quarter and year.
+
+    Orders are read once, into a stored row per day that can be merged for any period.
+    """
+    return sketches.figures_by_period(stored(sketches.daily_sketches(marts(spark, source_dir).fct_orders), "daily_sketches"))
+
+
 def nonpositive_order_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.check_revenue_positive(marts(spark, source_dir).fct_orders)
 

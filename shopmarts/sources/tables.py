@@ -17,10 +17,10 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from hashlib import md5
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 #: Hidden partition column of a table that is appended to: the run that wrote the rows.
@@ -72,11 +72,22 @@ class StoredTable:
         """Small values stored with the current state, such as a stream's watermark."""
         return self._state().get("meta") or {}
 
+    def failures(self) -> dict[str, int]:
+        """Rows that broke each check when the whole table was last written; empty once a part has changed."""
+        return self._state().get("failures") or {}
+
     # -- writes -------------------------------------------------------------
-    def replace(self, df: DataFrame, sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None) -> None:
-        """Replace the whole table; does nothing if ``run_id`` wrote the current state."""
-        if not self.committed_by(run_id):
-            self._show(self._write(df, sort_cols), None, [], df.columns, run_id, meta)
+    def replace(self, df: DataFrame, sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None, checks: Mapping[str, Column] | None = None) -> None:
+        """Replace the whole table; does nothing if ``run_id`` wrote the current state.
+
+        ``checks`` are conditions that no row should meet.  Rows that do are
+        counted while they are written, see :meth:`failures`.
+        """
+        if self.committed_by(run_id):
+            return
+        seen = Observation() if checks else None
+        table = self._write(df, sort_cols, seen, checks)
+        self._show(table, None, [], df.columns, run_id, meta, seen.get if seen else None)
 
     def overwrite(self, df: DataFrame, partitions: Sequence[str | None], sort_cols: Sequence[str] = (), run_id: str | None = None, meta: dict | None = None) -> None:
         """Let the listed ``partitions`` hold exactly the rows of ``df``; all others stay as they are.
@@ -136,11 +147,15 @@ class StoredTable:
         keys = [*([self.partition_by] if self.partition_by else []), *sort_cols]
         return df.repartitionByRange(*keys).sortWithinPartitions(*keys) if keys else df
 
-    def _write(self, df: DataFrame, sort_cols: Sequence[str]) -> str:
+    def _write(self, df: DataFrame, sort_cols: Sequence[str], seen: Observation | None = None, checks: Mapping[str, Column] | None = None) -> str:
         """Store rows as a Parquet table that no view shows yet; returns its name."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.folder.rsplit('/', 1)[0]}'")
         table = f"{self.table}_{uuid.uuid4().hex}"
-        writer = self._arranged(df, sort_cols).write.format("parquet").option("path", f"{self.folder}/{table}")
+        rows = self._arranged(df, sort_cols)
+        if seen and checks:
+            # Counted after the rows are arranged: range partitioning also samples what comes before it.
+            rows = rows.observe(seen, *(F.count_if(broken).alias(name) for name, broken in checks.items()))
+        writer = rows.write.format("parquet").option("path", f"{self.folder}/{table}")
         (writer.partitionBy(self.partition_by) if self.partition_by else writer).saveAsTable(f"`{self.database}`.`{table}`")
         return table
 
@@ -164,7 +179,7 @@ class StoredTable:
         filled = {r[0] for r in fresh.select(F.col(self.partition_by).cast("string")).distinct().collect()}
         return [value for value in state["hidden"] if value not in filled]
 
-    def _show(self, base: str, fresh: str | None, hidden: list[str | None], columns: Sequence[str], run_id: str | None, meta: dict | None) -> None:
+    def _show(self, base: str, fresh: str | None, hidden: list[str | None], columns: Sequence[str], run_id: str | None, meta: dict | None, failures: dict | None = None) -> None:
         """Switch the view: readers see the new state from here on."""
         names = ", ".join(f"`{c}`" for c in columns)
         sql = f"SELECT {names} FROM `{self.database}`.`{base}`"
@@ -175,5 +190,5 @@ class StoredTable:
             sql += f" WHERE {part} IS NOT NULL AND {others}" if None in hidden else f" WHERE {part} IS NULL OR {others}"
         if fresh:
             sql += f" UNION ALL SELECT {names} FROM `{self.database}`.`{fresh}`"
-        state = json.dumps({"base": base, "fresh": fresh, "hidden": hidden, "run_id": run_id, "meta": meta})
+        state = json.dumps({"base": base, "fresh": fresh, "hidden": hidden, "run_id": run_id, "meta": meta, "failures": failures})
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name} TBLPROPERTIES ('state' = {_text(state)}) AS {sql}")

@@ -97,3 +97,15 @@ def test_a_second_build_sees_changed_sources_and_a_stopped_one_resumes(spark, tm
     monkeypatch.setattr(Landing, "products", property(lambda self: repriced))
     full_build(spark, Landing.read(spark, data_dir("sf0.001")), Settings(), root)
     assert [r.price for r in marts.read("dim_products").select("price").distinct().collect()] == [7.0]
+
+
+def test_checks_are_counted_while_rows_are_written(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "t"), "p")
+    made = spark.range(0, 1000, numPartitions=4).selectExpr("id AS k", "string(id % 3) AS p", "if(id % 10 = 0, NULL, id) AS v")
+    checks = {"no_value": F.col("v").isNull(), "negative": F.col("v") < 0}
+    table.replace(made, ("k",), checks=checks)
+    assert table.failures() == {"no_value": 100, "negative": 0}
+    table.merge(spark.createDataFrame([(0, "0", 5)], SCHEMA), "k")
+    assert table.failures() == {}  # the merge saw a few rows only
+    table.replace(made.limit(0), ("k",), checks=checks)
+    assert set(table.failures().values()) <= {0}
