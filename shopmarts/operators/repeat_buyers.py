@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,5 +70,8 @@ def scored(buyers: DataFrame, features: DataFrame, model: LogisticRegressionMode
     """Add ``score`` to ``buyers``; 0.5 where there is no model or no earlier order to judge by."""
     if model is None:
         return buyers.withColumn("score", F.lit(0.5))
-    chances = model.transform(_vectors(features)).select("customer_id", vector_to_array("probability")[1].alias("_chance"))
+    # Only numbers go to the tasks: a fitted model holds the session it was fitted in.
+    terms = (F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients, strict=True))
+    chance = 1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept)))))
+    chances = features.select("customer_id", chance.alias("_chance"))
     return buyers.join(chances, "customer_id", "left").withColumn("score", F.coalesce("_chance", F.lit(0.5))).drop("_chance")
