@@ -25,6 +25,9 @@ CSV_OPTIONS = {
     "enforceSchema": "false",
 }
 
+#: Rows per file.  Texts may hold line breaks, so a file is read by one task from its start to its end.
+FILE_ROWS = 1_000_000
+
 
 def load_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Load headed CSV files with the declared schema; any malformed record fails the job.
@@ -35,17 +38,17 @@ def load_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write a DataFrame in the export layout that ``load_csv`` reads.
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write a DataFrame in the export layout that ``load_csv`` reads, at most ``file_rows`` rows to a file.
 
     Only text stands in quotes, which Spark's CSV writer can't do (it quotes
     all fields, NULL too, or only those that need it); so lines are built here.
     """
     line = F.concat_ws(",", *(F.coalesce(_field(field), F.lit("")) for field in df.schema))
-    # Row numbers begin anew in the lower 33 bits for each partition, which becomes one file.
-    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    # Row numbers begin anew in the lower 33 bits for each partition, which begins a file.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) % file_rows == 0
     header = F.lit(",".join(df.columns) + "\n")
-    df.select(F.concat(F.when(first, header).otherwise(""), line)).write.option("maxRecordsPerFile", 0).text(path)
+    df.select(F.concat(F.when(first, header).otherwise(""), line)).write.option("maxRecordsPerFile", file_rows).text(path)
 
 
 def _field(field: T.StructField) -> Column:

@@ -146,6 +146,15 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
     assert sorted((tuple(r) for r in back.collect()), key=lambda r: r[0]) == sorted((tuple(r) for r in df.collect()), key=lambda r: r[0])
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    # Made up for the test: texts with line breaks, so that rows and lines differ.
+    df = spark.range(0, 25, 1, 2).select("id", F.concat(F.lit("a\nb"), "id").alias("text"))
+    write_csv(df, str(tmp_path / "csv"), file_rows=5)
+    back = load_csv(spark, str(tmp_path / "csv"), df.schema)
+    assert sorted(map(tuple, back.collect())) == [(i, f"a\nb{i}") for i in range(25)]
+    assert max(r[0] for r in back.groupBy(F.input_file_name()).agg(F.count("*")).select("count(1)").collect()) == 5
+
+
 def test_csv_rejects_malformed(spark, tmp_path):
     path = tmp_path / "bad.csv"
     path.write_text("order_id,customer_id,order_date,order_status,total_amount,shipping_cost,tax_amount,ingested_at\nx,1,2024-01-01,\"a\",1,1,1,2024-01-01 00:00:00.000000\n")
