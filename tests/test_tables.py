@@ -109,3 +109,12 @@ def test_checks_are_counted_while_rows_are_written(spark, tmp_path):
     assert table.failures() == {}  # the merge saw a few rows only
     table.replace(made.limit(0), ("k",), checks=checks)
     assert set(table.failures().values()) <= {0}
+
+
+def test_merging_stored_updates_makes_no_second_copy(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "t"), "p")
+    table.replace(spark.createDataFrame([(1, "a", 1), (2, "b", 2)], SCHEMA))
+    spark.createDataFrame([(1, "b", 10)], SCHEMA).write.parquet(str(tmp_path / "updates"))
+    table.merge(spark.read.schema(SCHEMA).parquet(str(tmp_path / "updates")), "k", stored=True)
+    assert rows(table.read()) == [(1, "b", 10), (2, "b", 2)]
+    assert not list((tmp_path / "t").glob("updates_*"))
