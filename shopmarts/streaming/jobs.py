@@ -60,7 +60,9 @@ def hourly_job_cost_stream(jobs_stream: DataFrame, open_windows: StoredTable, cl
     def handle(batch: DataFrame, epoch: int) -> None:
         run_id = epoch_id(epoch)
         start_max = open_windows.meta().get("max_event_us")
-        kept = keep_on_time(batch, start_max).persist()
+        # Read twice below; each reading would look the rows up in the stream's state again.
+        rows = batch.persist()
+        kept = keep_on_time(rows, start_max).persist()
         try:
             batch_max = kept.agg(F.max(F.unix_micros("creation_time"))).first()[0]
             new_max = max([m for m in (start_max, batch_max) if m is not None], default=None)
@@ -82,6 +84,7 @@ def hourly_job_cost_stream(jobs_stream: DataFrame, open_windows: StoredTable, cl
                 open_windows.replace(still_open, run_id=run_id, meta={"max_event_us": new_max})
         finally:
             kept.unpersist()
+            rows.unpersist()
 
     return run_to_end(distinct, handle, checkpoint)
 
