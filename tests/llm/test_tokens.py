@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopmarts.llm import packing, token_files
-from shopmarts.llm.tokens import encoder, tokenizer_path
+from shopmarts.llm.tokens import Encoder, encoder, tokenizer_path
 from tests.llm.conftest import documents, table
 
 ODD = [None, "", " ", "a", "a  b\n\n c \t", "it's\u00a0don't 's", "x\x1cy !\x1c z", "e\u0301 \u0301x", "\u200b a\ufeff", "<|endoftext|> a<|endoftext|>", "word " * 30_000, "漢字 ½²  İI"]
@@ -22,6 +22,16 @@ def test_cached_pieces_give_the_ids_of_whole_texts(spark, small, name):
         assert encode.ids(text) == np.array(whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text[:80]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_plain_words_need_no_whole_encoding(name, monkeypatch):
+    text = "Élan fooBar#\nÇa va** ÀÿßÖ\n\nit's (done)|STRAßE <b> x\ty $$ a/b \"Q\" 'tis"  # made up for the test
+    encode = Encoder(tokenizer_path(name))
+    assert encode.ids(text) == np.array(whole_ids(name, text, 2)[:-1], "<u4").tobytes()
+    monkeypatch.setattr(encode, "whole", None)
+    plain = "Zyqâ Wuvex bnorq\nGlimp trâvok"
+    assert encode.ids(plain) == np.array(whole_ids(name, plain, 2)[:-1], "<u4").tobytes()
+
+
 def whole_ids(name, text, end):
     return [*Tokenizer.from_file(tokenizer_path(name)).encode(text or "", add_special_tokens=False).ids, end]
 
